@@ -51,7 +51,7 @@ def dense_ids(df: DataFrame, order: Sequence[str | Column], id_col: str = "id",
               .withColumn("_mid", F.monotonically_increasing_id())
               .checkpoint(eager=True))
     tagged = (tagged.withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS))
-              .withColumn("_loc", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
+              .withColumn("_loc", F.col("_mid") - F.shiftleft(F.col("_pid"), _LOCAL_BITS)))
     # One row per partition: small by construction, so it is broadcast.
     offsets = (tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
                .withColumn("_off", F.coalesce(

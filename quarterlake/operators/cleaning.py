@@ -70,6 +70,18 @@ def claim_lines(lines: DataFrame, decimal_comma: bool = False) -> DataFrame:
                     "trimestre", "ano", F.col("valor").cast(AMOUNT_TYPE).alias("valor")))
 
 
+def claims_from_rows(rows: DataFrame, decimal_comma: bool = False) -> DataFrame:
+    """Positive, keyed claims from rows already filtered by description.
+
+    ``rows`` has reg_ans and valor_texto as written plus trimestre and ano; rows
+    are kept as they are, duplicates included.
+    """
+    return (rows.select("*", operator_key(F.col("reg_ans")).alias("_key"),
+                        parse_amount(F.col("valor_texto"), decimal_comma).alias("parsed"),
+                        amount_or_zero(F.col("valor_texto"), decimal_comma).alias("valor"))
+            .drop("reg_ans").withColumnRenamed("_key", "reg_ans"))
+
+
 def quarterly_totals(claims: DataFrame) -> DataFrame:
     """One total per (reg_ans, trimestre, ano), rounded half-up to cents after summing.
 

@@ -58,8 +58,12 @@ def consolidation_rejects(totals: DataFrame, raw_registry: DataFrame) -> DataFra
     return rejects_from(resolve(totals, raw_registry))
 
 
-def cleaning_counts(lines: DataFrame, raw_registry: DataFrame, decimal_comma: bool = False) -> DataFrame:
-    """Rows kept and dropped at each cleaning step, one (metric, n) row each."""
+def cleaning_counts(lines: DataFrame, raw_registry: DataFrame, decimal_comma: bool = False,
+                    resolved: DataFrame | None = None) -> DataFrame:
+    """Rows kept and dropped at each cleaning step, one (metric, n) row each.
+
+    ``resolved`` may pass an already computed ``resolve`` result for the same inputs.
+    """
     read = lines.agg(F.count_distinct("file_name", "line_no").alias("lines_read"))
     annotated = cleaning.annotate_claims(lines, decimal_comma)
     keyed = F.col("reg_ans").isNotNull()
@@ -68,15 +72,20 @@ def cleaning_counts(lines: DataFrame, raw_registry: DataFrame, decimal_comma: bo
         F.count_if(~keyed).alias("blank_key"),
         F.count_if(keyed & (F.col("valor") <= 0)).alias("not_positive"),
         F.count_if(keyed & F.col("parsed").isNull()).alias("unparseable"))
-    totals = cleaning.quarterly_totals(cleaning.claim_lines(lines, decimal_comma))
-    resolved = resolve(totals, raw_registry).agg(
+    if resolved is None:
+        resolved = resolve(cleaning.quarterly_totals(cleaning.claim_lines(lines, decimal_comma)), raw_registry)
+    return (counts_to_rows(read).unionByName(counts_to_rows(claims))
+            .unionByName(counts_to_rows(resolution_counts(resolved))))
+
+
+def resolution_counts(resolved: DataFrame) -> DataFrame:
+    """One row: operator-quarters, each drop reason, and kept facts."""
+    return resolved.agg(
         F.count(F.lit(1)).alias("operator_quarters"),
         F.count_if(F.col("drop_reason") == UNMATCHED).alias("unmatched"),
         F.count_if(F.col("drop_reason") == EMPTY_TAX_ID).alias("empty_tax_id"),
         F.count_if(F.col("drop_reason") == INVALID_TAX_ID).alias("invalid_tax_id"),
         F.count_if(F.col("drop_reason").isNull()).alias("facts"))
-    return (counts_to_rows(read).unionByName(counts_to_rows(claims))
-            .unionByName(counts_to_rows(resolved)))
 
 
 def counts_to_rows(one_row: DataFrame) -> DataFrame:

@@ -81,7 +81,8 @@ def missing_quarters(current: DataFrame) -> DataFrame:
 def delete_operators(facts: DataFrame, registry: DataFrame, deleted: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Registry and facts without the operators in ``deleted`` (a one-column cnpj frame)."""
     d = deleted.select("cnpj")
-    return registry.join(d, "cnpj", "left_anti"), facts.join(d, "cnpj", "left_anti")
+    return (registry.join(d, "cnpj", "left_anti").select(*registry.columns),
+            facts.join(d, "cnpj", "left_anti").select(*facts.columns))
 
 
 def rekey(df: DataFrame, mapping: DataFrame, col: str = "cnpj") -> DataFrame:

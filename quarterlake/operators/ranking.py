@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarterlake.session import ensure_checkpoint_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -44,6 +46,7 @@ def dense_ids(df: DataFrame, order: Sequence[str | Column], id_col: str = "id",
               num_partitions: int | None = None, start: int = 1) -> DataFrame:
     """Number rows ``start``, ``start + 1``, ... with no gaps in a total ``order``."""
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = _cols(order)
     tagged = (df.repartitionByRange(n, *order_cols)

@@ -38,14 +38,22 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs that must cut lineage or stage intermediate tables write below it, so that
     every executor sees the same files. It is an error to run such a job without it.
     """
-    path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs that stage data need a shared folder")
     return path.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write below the shared folder; returns it."""
+    path = shared_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
+    return path
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"

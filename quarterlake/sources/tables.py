@@ -24,3 +24,19 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one stored table."""
     return spark.read.parquet(table_path(root, name))
+
+
+def stream_table(spark: SparkSession, root: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+    """A stored table read as a file stream, ``files_per_trigger`` files per micro-batch.
+
+    A table stored as one file is streamed from its folder, restricted to that file name.
+    """
+    path = table_path(root, name)
+    schema = read_table(spark, root, name).schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(p).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())

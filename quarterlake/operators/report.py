@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-NBSP = " "
+NBSP = "\u00a0"
 
 
 def format_tax_id(c: Column) -> Column:

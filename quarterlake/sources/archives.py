@@ -43,7 +43,7 @@ KINDS = {".csv": "delimited", ".txt": "delimited", ".xlsx": "workbook", ".xls":
 # Candidate field separators, in the order they are tried.
 SEPARATORS = [";", ",", "|", "\t"]
 
-_BOM = "﻿"
+_BOM = "\ufeff"
 # One CSV record: runs of ordinary characters and double-quoted fields (which may
 # hold separators, doubled quotes and line breaks). Possessive quantifiers keep
 # the matcher from backtracking or recursing per character on long fields.

@@ -33,8 +33,9 @@ def _root(pages_links: DataFrame, root_url: str | None) -> DataFrame:
     return pages_links.filter(F.col("url") == root_url)
 
 
-def latest_quarter_archives(pages: DataFrame, root_url: str | None = None, n: int = 3) -> DataFrame:
-    """The n newest quarterly archive links found in the newest year folders of the root page.
+def latest_quarter_archives(pages: DataFrame, root_url: str | None = None, n: int = 3,
+                            years: int = 3) -> DataFrame:
+    """The n newest quarterly archive links found in the ``years`` newest year folders of the root page.
 
     The year count and n are small bounds, so the ordered limits here are top-k
     selections over a handful of links.
@@ -43,7 +44,7 @@ def latest_quarter_archives(pages: DataFrame, root_url: str | None = None, n: in
     root = _root(all_links, root_url)
     years = (root.withColumn("year", F.regexp_replace("href", r"^/+|/+$", ""))
              .filter(F.col("year").rlike(_YEAR))
-             .orderBy(F.col("year").desc()).limit(n)
+             .orderBy(F.col("year").desc()).limit(years)
              .select(F.concat(F.col("url"), F.col("year"), F.lit("/")).alias("url")))
     found = (years.join(all_links, "url")
              .filter(F.col("href").rlike(_ARCHIVE))

@@ -113,3 +113,45 @@ def approx_operators_by_period(claims: DataFrame, rsd: float = 0.01) -> DataFram
     return (claims.groupBy("ano", "trimestre")
             .agg(F.count(F.lit(1)).alias("num_lines"),
                  F.approx_count_distinct("reg_ans", rsd).cast("double").alias("num_operadores_aprox")))
+
+
+def reversal_lines(lines: DataFrame, decimal_comma: bool = False) -> DataFrame:
+    """Keyed claims lines dropped for a zero, negative or unparseable amount, per operator and period.
+
+    Reversals are filtered out before summing, never netted; this keeps them visible.
+    """
+    dropped = annotate_claims(lines, decimal_comma).filter(F.col("reg_ans").isNotNull() & (F.col("valor") <= 0))
+    return dropped.groupBy("reg_ans", "trimestre", "ano").agg(
+        F.count(F.lit(1)).alias("num_lines"),
+        F.count_if(F.col("parsed").isNull()).alias("num_unparseable"),
+        F.count_if(F.col("parsed") < 0).alias("num_negative"),
+        round_cents(F.coalesce(F.sum(F.when(F.col("parsed") < 0, F.col("parsed"))), F.lit(0)))
+        .alias("total_negative"))
+
+
+def late_filings(lines: DataFrame, quarters_late: int = 2, decimal_comma: bool = False) -> DataFrame:
+    """Files received more than ``quarters_late`` quarters after their period ended.
+
+    The period comes from the file name; a file's arrival is its earliest received_at.
+    """
+    trimestre, ano = period_from_name(F.col("file_name"))
+    files = (distinct_lines(lines.select("file_name", "line_no", "received_at"))
+             .groupBy("file_name").agg(F.min("received_at").alias("received_at"),
+                                       F.count(F.lit(1)).alias("num_lines"))
+             .select("*", trimestre.alias("trimestre"), ano.alias("ano"))
+             .filter(F.col("trimestre").isin("1T", "2T", "3T", "4T")))
+    quarter_end = F.last_day(F.make_date(F.col("ano"), F.substring("trimestre", 1, 1).cast("int") * 3, F.lit(1)))
+    deadline = F.add_months(quarter_end, 3 * quarters_late)
+    late = files.withColumn("period_end", quarter_end).filter(F.to_date("received_at") > deadline)
+    totals = quarterly_file_totals(lines, decimal_comma)
+    return late.join(totals, "file_name", "left").select(
+        "file_name", "trimestre", "ano", "period_end", "received_at",
+        F.floor(F.months_between(F.to_date("received_at"), F.col("period_end"))).cast("int").alias("months_late"),
+        "num_lines", F.coalesce("claim_lines", F.lit(0)).alias("claim_lines"),
+        F.coalesce("claims_total", F.lit(0)).cast("decimal(20,2)").alias("claims_total"))
+
+
+def quarterly_file_totals(lines: DataFrame, decimal_comma: bool = False) -> DataFrame:
+    """Positive keyed claims lines and their total per file."""
+    return claim_lines(lines, decimal_comma).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("claim_lines"), round_cents(F.sum("valor")).alias("claims_total"))

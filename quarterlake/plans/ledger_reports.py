@@ -72,3 +72,11 @@ def unmatched_operator_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def ledger_period_from_date(spark: SparkSession, root: str) -> DataFrame:
     return period_from_date(inputs.ledger(spark, root))
+
+
+def reversal_lines(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.reversal_lines(inputs.ledger(spark, root))
+
+
+def late_filings(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.late_filings(inputs.ledger(spark, root))

@@ -268,7 +268,8 @@ def workbook_rows(cells: DataFrame) -> DataFrame:
     roles = names.select("archive_id", "member_index", key.alias("key_i"), amount.alias("amount_i"),
                          desc.alias("desc_i"))
     body = with_first.filter(F.col("row_no") > F.col("header_row")).join(roles, ["archive_id", "member_index"])
-    pick = lambda idx: F.max(F.when(F.col("col_no") == F.col(idx), F.col("value")))
+    def pick(idx: str) -> Column:
+        return F.max(F.when(F.col("col_no") == F.col(idx), F.col("value")))
     rows = body.groupBy("archive_id", "member_index", "row_no", "header_row", "key_i", "amount_i", "desc_i").agg(
         pick("key_i").alias("k"), pick("amount_i").alias("a"), pick("desc_i").alias("d"))
     rows = rows.withColumn("record", F.col("row_no") - F.col("header_row"))

@@ -104,7 +104,8 @@ def brute_force_rows():
         if key is None or amount is None:
             continue
         for record, row in enumerate(records[1:], start=1):
-            cell = lambda i: (row[i] or None) if i is not None and i < len(row) else None
+            def cell(i, row=row):
+                return (row[i] or None) if i is not None and i < len(row) else None
             d = cell(desc)
             if desc is not None and not (d and ("EVENTO" in d.upper() or "SINISTRO" in d.upper())):
                 continue

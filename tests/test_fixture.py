@@ -114,3 +114,9 @@ def test_empty_facts(built, spark):
     assert analytics.top_growth(empty).count() == 0
     doc = analytics.statistics_document(empty, built["dim"]).first()
     assert doc.top_operadoras == [] and doc.distribuicao_uf == []
+
+
+def test_reversal_lines(built):
+    got = [tuple(r) for r in cleaning.reversal_lines(built["lines"]).collect()]
+    assert sorted(got) == [("300713", "1T", 2025, 1, 0, 1, Decimal("-100.00")),
+                           ("400001", "2T", 2025, 1, 1, 0, Decimal("0.00"))]

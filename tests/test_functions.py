@@ -29,8 +29,9 @@ def test_tax_ids(spark):
 def test_punctuation_never_changes_validity(spark):
     plain = ["54991211000162", "11222333000181", "12345678000195", "11222333000180"]
     punct = [f"{v[:2]}.{v[2:5]}.{v[5:8]}/{v[8:12]}-{v[12:]}" for v in plain]
-    f = lambda c: tax_id_reason(tax_id_digits(c))
-    assert _one(spark, plain, f) == _one(spark, punct, f)
+    def reason(c):
+        return tax_id_reason(tax_id_digits(c))
+    assert _one(spark, plain, reason) == _one(spark, punct, reason)
 
 
 def test_amounts(spark):

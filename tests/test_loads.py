@@ -49,8 +49,9 @@ def test_validate_and_merge(spark):
                    (7, "44444444000144", "2T", Decimal("7.00"))]
     # Loading the same facts again gives the same rows apart from id and created_at.
     again, _ = loads.merge_facts(merged, to_load, 8)
-    strip = lambda df: sorted(tuple(r)[1:6] for r in df.collect())
-    assert strip(again) == strip(merged)
+    def without_ids(df):
+        return sorted(tuple(r)[1:6] for r in df.collect())
+    assert without_ids(again) == without_ids(merged)
 
 
 def test_store_publishes_partitioned_version(spark, scratch):
@@ -71,7 +72,8 @@ def test_stamp_rows_dense_in_load_order(spark):
     assert sorted(r.id for r in stamped) == list(range(1, 51))
     assert len({r.created_at for r in stamped}) == 1
     by_id = sorted(stamped, key=lambda r: r.id)
-    key = lambda r: (r.ano, r.trimestre is None, r.trimestre or "", r.cnpj, r.reg_ans)
+    def key(r):
+        return (r.ano, r.trimestre is None, r.trimestre or "", r.cnpj, r.reg_ans)
     assert [key(r) for r in by_id] == sorted(key(r) for r in by_id)
 
 

@@ -70,3 +70,13 @@ def test_request_answers_equal_batch_pages(spark, scratch):
     assert got == want and len(got) > 0
     quarantined = spark.read.parquet(f"{out}/attempts/*/quarantine").select("request_id", "reason").collect()
     assert sorted(tuple(r) for r in quarantined) == [(3, "page"), (4, "cnpj")]
+
+
+def test_late_filings(spark):
+    on_time = _lines(spark, "1T2024.csv", dt.datetime(2024, 5, 1), [(2, "310001", "EVENTOS", "10")])
+    late = _lines(spark, "2T2024_b.csv", dt.datetime(2025, 2, 1), [(2, "310001", "EVENTOS", "3"),
+                                                                    (3, "310001", "RECEITAS", "4")])
+    undated = _lines(spark, "notes.csv", dt.datetime(2030, 1, 1), [(2, "310001", "EVENTOS", "1")])
+    got = [(r.file_name, r.months_late, r.num_lines, r.claim_lines, r.claims_total)
+           for r in cleaning.late_filings(on_time.unionByName(late).unionByName(undated)).collect()]
+    assert got == [("2T2024_b.csv", 7, 2, 1, Decimal("3.00"))]

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterlake.functions.amounts import round_cents
-from quarterlake.functions.periods import period_label, period_ordinal
+from quarterlake.functions.periods import ordinal_label, period_ordinal
 from quarterlake.operators.ranking import top_per_group
 
 
@@ -40,8 +40,7 @@ def growth_all(current: DataFrame) -> DataFrame:
         F.max("razao_social").alias("razao_social"),
         F.min_by("valor_despesas", "_o").alias("despesa_inicial"),
         F.max_by("valor_despesas", "_o").alias("despesa_final"),
-        F.min_by(period_label(F.col("ano"), F.col("trimestre")), "_o").alias("first_period"),
-        F.max_by(period_label(F.col("ano"), F.col("trimestre")), "_o").alias("last_period")))
+        F.min("_o").alias("_first"), F.max("_o").alias("_last")))
     eligible = per.filter((F.col("num_trimestres") >= 2) & (F.col("despesa_inicial") > 0)
                           & (F.col("despesa_final") > 0))
     pct = (F.col("despesa_final") - F.col("despesa_inicial")) * F.lit(100) / F.col("despesa_inicial")
@@ -51,7 +50,7 @@ def growth_all(current: DataFrame) -> DataFrame:
         F.col("despesa_final").cast("decimal(15,2)").alias("despesa_final"),
         round_cents(pct).alias("crescimento_percentual"),
         F.col("num_trimestres").cast("bigint").alias("num_trimestres"),
-        "first_period", "last_period")
+        ordinal_label(F.col("_first")).alias("first_period"), ordinal_label(F.col("_last")).alias("last_period"))
 
 
 def top_growth(current: DataFrame, k: int = 5) -> DataFrame:

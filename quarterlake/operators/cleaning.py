@@ -38,8 +38,13 @@ def is_claim(descricao: Column, keywords: list[str] = CLAIM_KEYWORDS) -> Column:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file_name, line_no); captured copies are identical."""
-    return lines.dropDuplicates(LINE_KEY)
+    """One row per (file_name, line_no).
+
+    Captured copies are whole-row equal, so removing equal rows of the projected
+    columns is the same as keeping one row per key; it aggregates on hashed keys
+    instead of sorting to pick a first row.
+    """
+    return lines.distinct()
 
 
 def annotate_claims(lines: DataFrame, decimal_comma: bool = False) -> DataFrame:
@@ -50,7 +55,7 @@ def annotate_claims(lines: DataFrame, decimal_comma: bool = False) -> DataFrame:
     that is not a number.
     """
     trimestre, ano = period_from_name(F.col("file_name"))
-    claims = (lines.filter(is_claim(F.col("descricao")))
+    claims = (lines.filter(F.col("descricao").isNotNull() & is_claim(F.col("descricao")))
               .select("file_name", "line_no", "reg_ans", "cd_conta_contabil", "descricao",
                       "vl_saldo_final"))
     return (distinct_lines(claims)
@@ -93,6 +98,14 @@ def quarterly_totals(claims: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("num_lines")))
 
 
+def keep_non_empty(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows whose given columns all hold a non-blank value."""
+    test = F.lit(True)
+    for c in cols:
+        test = test & F.coalesce(F.col(c).rlike(r"(?U)\S"), F.lit(False))
+    return df.filter(test)
+
+
 def repeated_lines(lines: DataFrame) -> DataFrame:
     """(file_name, line_no) pairs captured more than once, with the number of copies."""
     return (lines.groupBy(*LINE_KEY).agg(F.count(F.lit(1)).alias("copies"))

@@ -39,7 +39,8 @@ def resolve(totals: DataFrame, raw_registry: DataFrame) -> DataFrame:
 def facts_from(resolved: DataFrame) -> DataFrame:
     return resolved.filter(F.col("drop_reason").isNull()).select(
         "reg_ans", F.col("cnpj_digits").alias("cnpj"), "razao_social", "trimestre", "ano",
-        F.col("valor_despesas").cast("decimal(15,2)").alias("valor_despesas"))
+        # A total beyond decimal(15,2) becomes NULL and then breaks the table's rules.
+        F.col("valor_despesas").try_cast("decimal(15,2)").alias("valor_despesas"))
 
 
 def rejects_from(resolved: DataFrame) -> DataFrame:

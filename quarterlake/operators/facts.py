@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterlake.functions.periods import QUARTER_LABELS, ordinal_label, period_ordinal
-from quarterlake.functions.rules import breaks_any, violations
+from quarterlake.functions.rules import violations
 from quarterlake.operators.ranking import keep_first
 
 FACT_KEY = ["cnpj", "ano", "trimestre"]
@@ -41,7 +41,16 @@ def rule_violations(facts: DataFrame, id_cols=("id",)) -> DataFrame:
 
 
 def passes_rules(facts: DataFrame) -> DataFrame:
-    return facts.filter(~breaks_any(fact_rules()))
+    """Rows that break no rule.
+
+    The NOT NULL rules make every other test non-NULL on the rows they keep, so the
+    conjunction of all tests is the same filter, and plain comparisons let the
+    scan skip row groups by their statistics.
+    """
+    keep = None
+    for _, test in fact_rules():
+        keep = test if keep is None else keep & test
+    return facts.filter(keep)
 
 
 def current_facts(facts: DataFrame, registry_cnpjs: DataFrame) -> DataFrame:

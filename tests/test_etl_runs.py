@@ -64,3 +64,19 @@ def test_quarterly_run_from_archives(spark, scratch):
     with pytest.raises(etl_runs.EmptyStageError):
         etl_runs.run_quarterly_etl(spark, empty, reg, f"{scratch}/other")
     assert not os.path.exists(f"{scratch}/other")
+
+
+def test_registry_csv_reader(spark, scratch):
+    # Made-up registry file, headed as filed, with the other spelling of the key header.
+    text = ("Registro_ANS ; CNPJ;Razao_Social;UF\n"
+            "300713;54.991.211/0001-62;ALFA SAUDE;SP\n"
+            "300713;54991211000162;ALFA ANTIGA;MG\n"
+            '400001;92693118000160;"BETA; SEGUROS";RJ\n')
+    path = f"{scratch}/registro.csv"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write(text)
+    from quarterlake.sources.files import read_registry_csv
+    rows = read_registry_csv(spark, path).orderBy("src_row").collect()
+    assert [(r.src_row, r.registro_operadora, r.razao_social, r.uf, r.modalidade) for r in rows] == [
+        (0, "300713", "ALFA SAUDE", "SP", None), (1, "300713", "ALFA ANTIGA", "MG", None),
+        (2, "400001", "BETA; SEGUROS", "RJ", None)]

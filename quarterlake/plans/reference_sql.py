@@ -25,8 +25,8 @@ def available() -> list[str]:
 def statement(job: str) -> str:
     """The SQL for ``job`` with shared definitions spliced in."""
     text = (_DIR / f"{job}.sql").read_text()
-    for part in ("ledger", "stored", "growth", "states", "above", "profiles", "requests"):
+    for part in ("ledger", "stored", "facts", "growth", "states", "above", "profiles", "requests", "links"):
         marker = "{" + part + "}"
-        if marker in text:
+        while marker in text:
             text = text.replace(marker, _part(part))
     return text.strip()

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quarterlake.functions.amounts import AMOUNT_TYPE, amount_or_zero, parse_amount, round_cents
 from quarterlake.functions.keys import operator_key
-from quarterlake.functions.periods import period_from_name
+from quarterlake.functions.periods import period_from_name, period_ordinal
 
 # Words whose presence in the upper-cased description marks a claims line.
 CLAIM_KEYWORDS = ["EVENTO", "SINISTRO"]
@@ -143,9 +143,10 @@ def reversal_lines(lines: DataFrame, decimal_comma: bool = False) -> DataFrame:
 
 
 def late_filings(lines: DataFrame, quarters_late: int = 2, decimal_comma: bool = False) -> DataFrame:
-    """Files received more than ``quarters_late`` quarters after their period ended.
+    """Files received after the end of the quarter ``quarters_late`` quarters after their own.
 
     The period comes from the file name; a file's arrival is its earliest received_at.
+    ``days_late`` counts days from the end of the file's own quarter.
     """
     trimestre, ano = period_from_name(F.col("file_name"))
     files = (distinct_lines(lines.select("file_name", "line_no", "received_at"))
@@ -153,17 +154,22 @@ def late_filings(lines: DataFrame, quarters_late: int = 2, decimal_comma: bool =
                                        F.count(F.lit(1)).alias("num_lines"))
              .select("*", trimestre.alias("trimestre"), ano.alias("ano"))
              .filter(F.col("trimestre").isin("1T", "2T", "3T", "4T")))
-    quarter_end = F.last_day(F.make_date(F.col("ano"), F.substring("trimestre", 1, 1).cast("int") * 3, F.lit(1)))
-    deadline = F.add_months(quarter_end, 3 * quarters_late)
-    late = files.withColumn("period_end", quarter_end).filter(F.to_date("received_at") > deadline)
+    o = period_ordinal(F.col("ano"), F.col("trimestre"))
+    late = (files.withColumn("period_end", _quarter_end(o))
+            .filter(F.to_date("received_at") > _quarter_end(o + F.lit(quarters_late))))
     totals = quarterly_file_totals(lines, decimal_comma)
     return late.join(totals, "file_name", "left").select(
         "file_name", "trimestre", "ano", "period_end", "received_at",
-        F.floor(F.months_between(F.to_date("received_at"), F.col("period_end"))).cast("int").alias("months_late"),
+        F.datediff(F.to_date("received_at"), F.col("period_end")).alias("days_late"),
         "num_lines", F.coalesce("claim_lines", F.lit(0)).alias("claim_lines"),
         F.coalesce("claims_total", F.lit(0)).cast("decimal(20,2)").alias("claims_total"))
 
 
+def _quarter_end(ordinal: Column) -> Column:
+    """Last day of the quarter with this ordinal (ano * 4 + quarter - 1)."""
+    return F.last_day(F.make_date(F.floor(ordinal / 4).cast("int"), ((ordinal % 4) + 1) * 3, F.lit(1)))
+
+
 def quarterly_file_totals(lines: DataFrame, decimal_comma: bool = False) -> DataFrame:
     """Positive keyed claims lines and their total per file."""
     return claim_lines(lines, decimal_comma).groupBy("file_name").agg(

@@ -54,8 +54,12 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_csv(df: DataFrame, path: str, compression: str | None = None) -> None:
-    """Headed CSV, double-quote quoting; an empty frame still gives a header."""
-    w = df.write.option("header", True).option("escape", '"').option("emptyValue", "")
+    """Headed CSV, double-quote quoting; an empty frame still gives a header.
+
+    Values are written exactly: Spark's CSV writer trims white space unless told not to.
+    """
+    w = (df.write.option("header", True).option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if compression:
         w = w.option("compression", compression)
     w.csv(path)

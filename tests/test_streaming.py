@@ -77,6 +77,6 @@ def test_late_filings(spark):
     late = _lines(spark, "2T2024_b.csv", dt.datetime(2025, 2, 1), [(2, "310001", "EVENTOS", "3"),
                                                                     (3, "310001", "RECEITAS", "4")])
     undated = _lines(spark, "notes.csv", dt.datetime(2030, 1, 1), [(2, "310001", "EVENTOS", "1")])
-    got = [(r.file_name, r.months_late, r.num_lines, r.claim_lines, r.claims_total)
+    got = [(r.file_name, str(r.period_end), r.days_late, r.num_lines, r.claim_lines, r.claims_total)
            for r in cleaning.late_filings(on_time.unionByName(late).unionByName(undated)).collect()]
-    assert got == [("2T2024_b.csv", 7, 2, 1, Decimal("3.00"))]
+    assert got == [("2T2024_b.csv", "2024-06-30", 216, 2, 1, Decimal("3.00"))]

@@ -47,21 +47,23 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.distinct()
 
 
-def annotate_claims(lines: DataFrame, decimal_comma: bool = False) -> DataFrame:
+def annotate_claims(lines: DataFrame, decimal_comma: bool = False, keep_text: bool = True) -> DataFrame:
     """Claim lines (deduplicated) with key form, parsed amount and file period.
 
     Keeps every claim line, including blank keys and non-positive amounts, so the
     cleaning counts can be taken from the same rows. ``parsed`` is NULL for text
-    that is not a number.
+    that is not a number. With ``keep_text=False`` the account code and the
+    description (which may be thousands of characters long) are left out before
+    the deduplication shuffle; totals and counts do not need them.
     """
     trimestre, ano = period_from_name(F.col("file_name"))
+    text_cols = ["cd_conta_contabil", "descricao"] if keep_text else []
     claims = (lines.filter(F.col("descricao").isNotNull() & is_claim(F.col("descricao")))
-              .select("file_name", "line_no", "reg_ans", "cd_conta_contabil", "descricao",
-                      "vl_saldo_final"))
+              .select("file_name", "line_no", "reg_ans", *text_cols, "vl_saldo_final"))
     return (distinct_lines(claims)
             .select("file_name", "line_no",
                     operator_key(F.col("reg_ans")).alias("reg_ans"),
-                    "cd_conta_contabil", "descricao",
+                    *text_cols,
                     trimestre.alias("trimestre"), ano.alias("ano"),
                     parse_amount(F.col("vl_saldo_final"), decimal_comma).alias("parsed"),
                     amount_or_zero(F.col("vl_saldo_final"), decimal_comma).alias("valor")))
@@ -75,6 +77,13 @@ def claim_lines(lines: DataFrame, decimal_comma: bool = False) -> DataFrame:
                     "trimestre", "ano", F.col("valor").cast(AMOUNT_TYPE).alias("valor")))
 
 
+def claim_amounts(lines: DataFrame, decimal_comma: bool = False) -> DataFrame:
+    """Like ``claim_lines`` without the text columns: what totals need."""
+    return (annotate_claims(lines, decimal_comma, keep_text=False)
+            .filter(F.col("reg_ans").isNotNull() & (F.col("valor") > 0))
+            .select("file_name", "line_no", "reg_ans", "trimestre", "ano", "valor"))
+
+
 def claims_from_rows(rows: DataFrame, decimal_comma: bool = False) -> DataFrame:
     """Positive, keyed claims from rows already filtered by description.
 
@@ -133,7 +142,7 @@ def reversal_lines(lines: DataFrame, decimal_comma: bool = False) -> DataFrame:
 
     Reversals are filtered out before summing, never netted; this keeps them visible.
     """
-    dropped = annotate_claims(lines, decimal_comma).filter(F.col("reg_ans").isNotNull() & (F.col("valor") <= 0))
+    dropped = annotate_claims(lines, decimal_comma, keep_text=False).filter(F.col("reg_ans").isNotNull() & (F.col("valor") <= 0))
     return dropped.groupBy("reg_ans", "trimestre", "ano").agg(
         F.count(F.lit(1)).alias("num_lines"),
         F.count_if(F.col("parsed").isNull()).alias("num_unparseable"),
@@ -172,5 +181,5 @@ def _quarter_end(ordinal: Column) -> Column:
 
 def quarterly_file_totals(lines: DataFrame, decimal_comma: bool = False) -> DataFrame:
     """Positive keyed claims lines and their total per file."""
-    return claim_lines(lines, decimal_comma).groupBy("file_name").agg(
+    return claim_amounts(lines, decimal_comma).groupBy("file_name").agg(
         F.count(F.lit(1)).alias("claim_lines"), round_cents(F.sum("valor")).alias("claims_total"))

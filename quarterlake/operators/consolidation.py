@@ -66,7 +66,7 @@ def cleaning_counts(lines: DataFrame, raw_registry: DataFrame, decimal_comma: bo
     ``resolved`` may pass an already computed ``resolve`` result for the same inputs.
     """
     read = lines.agg(F.count_distinct("file_name", "line_no").alias("lines_read"))
-    annotated = cleaning.annotate_claims(lines, decimal_comma)
+    annotated = cleaning.annotate_claims(lines, decimal_comma, keep_text=False)
     keyed = F.col("reg_ans").isNotNull()
     claims = annotated.agg(
         F.count(F.lit(1)).alias("claim_lines"),
@@ -74,7 +74,7 @@ def cleaning_counts(lines: DataFrame, raw_registry: DataFrame, decimal_comma: bo
         F.count_if(keyed & (F.col("valor") <= 0)).alias("not_positive"),
         F.count_if(keyed & F.col("parsed").isNull()).alias("unparseable"))
     if resolved is None:
-        resolved = resolve(cleaning.quarterly_totals(cleaning.claim_lines(lines, decimal_comma)), raw_registry)
+        resolved = resolve(cleaning.quarterly_totals(cleaning.claim_amounts(lines, decimal_comma)), raw_registry)
     return (counts_to_rows(read).unionByName(counts_to_rows(claims))
             .unionByName(counts_to_rows(resolution_counts(resolved))))
 

@@ -53,7 +53,7 @@ def run_ledger_etl(spark: SparkSession, lines: DataFrame, raw_registry: DataFram
                    decimal_comma: bool = False) -> str:
     """Consolidate ledger lines against the registry; returns the published run folder."""
     ensure_checkpoint_dir(spark)
-    totals = cleaning.quarterly_totals(cleaning.claim_lines(lines, decimal_comma))
+    totals = cleaning.quarterly_totals(cleaning.claim_amounts(lines, decimal_comma))
     resolved = consolidation.resolve(totals, raw_registry).checkpoint()
     _require(consolidation.facts_from(resolved), "valid facts")
     counts = consolidation.cleaning_counts(lines, raw_registry, decimal_comma, resolved=resolved)

@@ -33,7 +33,7 @@ def claim_lines(spark: SparkSession, root: str, decimal_comma: bool = False) ->
 
 
 def quarterly_totals(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.quarterly_totals(claim_lines(spark, root))
+    return cleaning.quarterly_totals(cleaning.claim_amounts(ledger(spark, root)))
 
 
 def consolidated(spark: SparkSession, root: str) -> DataFrame:

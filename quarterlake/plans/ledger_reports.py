@@ -63,7 +63,7 @@ def claim_totals_by_account(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_active_operators_by_period(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.approx_operators_by_period(inputs.claim_lines(spark, root))
+    return cleaning.approx_operators_by_period(cleaning.claim_amounts(inputs.ledger(spark, root)))
 
 
 def unmatched_operator_keys(spark: SparkSession, root: str) -> DataFrame:

@@ -38,13 +38,12 @@ def is_claim(descricao: Column, keywords: list[str] = CLAIM_KEYWORDS) -> Column:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file_name, line_no).
+    """One row per (file_name, line_no); captured copies are whole-row equal.
 
-    Captured copies are whole-row equal, so removing equal rows of the projected
-    columns is the same as keeping one row per key; it aggregates on hashed keys
-    instead of sorting to pick a first row.
+    The shuffle is keyed on the two line columns only, with a partial
+    deduplication on the map side.
     """
-    return lines.distinct()
+    return lines.dropDuplicates(LINE_KEY)
 
 
 def annotate_claims(lines: DataFrame, decimal_comma: bool = False, keep_text: bool = True) -> DataFrame:

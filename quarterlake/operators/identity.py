@@ -2,9 +2,13 @@
 
 The graph has a node per operator key and per 14-digit tax id; each registry row
 carrying both links them. Components are found by iterated min-label
-propagation over the edge table: every round is two joins and two partial
-aggregates, and the loop ends when no label changes. Labels are checkpointed each
-round so that the plan stays short however long the chains are.
+propagation over the edge table plus a shortcut step: every key first takes the
+smallest label among the keys sharing a tax id with it, then the label of its
+label. Labels only decrease and always name a key of the same component, so the
+fixed point gives every key its component's smallest key; the shortcut makes a
+chain of n keys converge in O(log n) rounds instead of n. Every round is a few
+joins and partial aggregates over the edge table, and labels are checkpointed
+each round so that the plan stays short.
 """
 
 from __future__ import annotations
@@ -30,9 +34,12 @@ def identity_groups(raw_registry: DataFrame, max_rounds: int = 10_000) -> DataFr
     for _ in range(max_rounds):
         by_cnpj = edges.join(labels, "reg_ans").groupBy("cnpj").agg(F.min("label").alias("label"))
         pulled = edges.join(by_cnpj, "cnpj").groupBy("reg_ans").agg(F.min("label").alias("pulled"))
-        new = (labels.join(pulled, "reg_ans", "left")
-               .select("reg_ans", F.least("label", F.coalesce("pulled", "label")).alias("label"),
-                       (F.coalesce(F.col("pulled"), F.col("label")) < F.col("label")).alias("_moved"))
+        step = labels.join(pulled, "reg_ans", "left").select(
+            "reg_ans", F.col("label").alias("_old"), F.least("label", F.coalesce("pulled", "label")).alias("label"))
+        hop = step.select(F.col("reg_ans").alias("_via"), F.col("label").alias("_next"))
+        new = (step.join(hop, step["label"] == hop["_via"], "left")
+               .select("reg_ans", F.least("label", F.coalesce("_next", "label")).alias("label"), "_old")
+               .withColumn("_moved", F.col("label") < F.col("_old")).drop("_old")
                .checkpoint())
         moved = new.filter("_moved").limit(1).count()
         labels = new.drop("_moved")

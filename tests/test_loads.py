@@ -109,3 +109,16 @@ def test_identity_groups_follow_long_chains(spark):
         assert got[str(500 + i)] == ("500", 12, 12)
     assert got["900"] == ("900", 1, 1)
     assert got["901"] == ("901", 1, 0)
+
+
+def test_identity_groups_on_a_long_chain(spark):
+    # 300 made-up keys chained through shared tax ids, smallest key at one end.
+    rows = []
+    for i in range(300):
+        rows.append((2 * i, f"{1000 + i}", f"{i:012d}01"))
+        rows.append((2 * i + 1, f"{1000 + i + 1}", f"{i:012d}01"))
+    raw = spark.createDataFrame([(s, k, c, "x", "2020-01-01") for s, k, c in rows],
+                                "src_row bigint, registro_operadora string, cnpj string, cidade string, "
+                                "data_registro_ans string")
+    got = {(r.group_id, r.num_keys, r.num_cnpjs) for r in identity_groups(raw).collect()}
+    assert got == {("1000", 301, 300)}

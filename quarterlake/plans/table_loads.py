@@ -40,39 +40,86 @@ def load_operator_registry(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/operadoras_cadastro")
 
 
-def store_expense_facts(spark: SparkSession, stored: DataFrame, new_facts: DataFrame,
-                        registry_cnpjs: DataFrame, out: str) -> str:
-    """Merge new facts into the stored table and publish the new version.
-
-    Validation (column rules, repeated keys, registry references) runs before
-    anything is written; quarantined facts are written with their reason. The
-    table is written partitioned by ano and trimestre. Only affected periods
-    change: rows of other periods are carried over unchanged.
+FACT_SCHEMA = ("id bigint, cnpj string, razao_social string, trimestre string, ano int, "
+               "valor_despesas decimal(15,2), created_at timestamp")
+MANIFEST_SCHEMA = "ano int, trimestre string, path string"
+
+
+def _manifest(spark: SparkSession, table: str) -> DataFrame | None:
+    """(ano, trimestre, path) of every period of the newest published version, or None."""
+    folder = outputs.latest_run(spark, table)
+    if folder is None:
+        return None
+    return spark.read.schema(MANIFEST_SCHEMA).json(f"{folder}/_manifest")
+
+
+def read_facts(spark: SparkSession, table: str, periods: list[tuple[int, str]] | None = None) -> DataFrame:
+    """The stored expense table as of its newest published load, optionally only some periods.
+
+    Only the manifest (one row per period) reaches the driver; the period folders
+    are then scanned as Parquet.
+    """
+    manifest = _manifest(spark, table)
+    rows = manifest.collect() if manifest is not None else []
+    if periods is not None:
+        wanted = set(periods)
+        rows = [r for r in rows if (r.ano, r.trimestre) in wanted]
+    if not rows:
+        return spark.createDataFrame([], FACT_SCHEMA)
+    return spark.read.schema(FACT_SCHEMA).parquet(*sorted({r.path for r in rows})).select(*facts.FACT_COLUMNS)
+
+
+def store_expense_facts(spark: SparkSession, initial: DataFrame, new_facts: DataFrame,
+                        registry_cnpjs: DataFrame, table: str) -> str:
+    """Merge new facts into the stored table at ``table`` and publish the new version.
+
+    The current table is the newest published version, or ``initial`` when the
+    table has none yet. Validation (column rules, repeated keys, registry
+    references) runs before anything is written; quarantined facts are written
+    with their reason. Only the periods the load touches are written, one folder
+    per period; the version's manifest points every other period at the folder of
+    the version that last wrote it. A failed load publishes nothing, so readers
+    keep the previous version and a rerun starts from it.
     """
     ensure_checkpoint_dir(spark)
+    previous = _manifest(spark, table)
+    current = read_facts(spark, table) if previous is not None else initial
     run_id = outputs.new_run_id()
-    folder = outputs.run_folder(out, run_id)
+    folder = outputs.run_folder(table, run_id)
     to_load, quarantined = loads.validate_new_facts(new_facts, registry_cnpjs)
     to_load = to_load.checkpoint()
-    first_id = (stored.agg(F.max("id")).first()[0] or 0) + 1
-    merged, _ = loads.merge_facts(stored, to_load, first_id)
+    first_id = (current.agg(F.max("id")).first()[0] or 0) + 1
+    merged, new_rows = loads.merge_facts(current, to_load, first_id)
+    if previous is None:
+        touched = merged
+    else:
+        touched = merged.join(new_rows.select("ano", "trimestre").distinct(), ["ano", "trimestre"], "left_semi")
+    # Periods are few (years times quarters); numbering them on the driver keeps
+    # folder names independent of the values' spelling.
+    periods = sorted({(r.ano, r.trimestre) for r in touched.select("ano", "trimestre").distinct().collect()},
+                     key=lambda p: (p[0] is None, p[0] or 0, p[1] is None, p[1] or ""))
+    numbered = spark.createDataFrame([(a, t, i) for i, (a, t) in enumerate(periods)],
+                                     "ano int, trimestre string, _period int")
+    keys = [touched["ano"].eqNullSafe(numbered["ano"]), touched["trimestre"].eqNullSafe(numbered["trimestre"])]
+    written = touched.join(F.broadcast(numbered), keys).select(*[touched[c] for c in facts.FACT_COLUMNS], "_period")
     outputs.write_parquet(quarantined, f"{folder}/quarantine")
-    outputs.write_parquet(merged, f"{folder}/despesas_consolidadas", ["ano", "trimestre"])
-    outputs.publish(spark, out, run_id)
+    outputs.write_parquet(written, f"{folder}/data", ["_period"])
+    entries = {(a, t): f"{folder}/data/_period={i}" for i, (a, t) in enumerate(periods)}
+    if previous is not None:
+        for r in previous.collect():
+            entries.setdefault((r.ano, r.trimestre), r.path)
+    manifest = spark.createDataFrame([(a, t, p) for (a, t), p in entries.items()], MANIFEST_SCHEMA)
+    manifest.coalesce(1).write.json(f"{folder}/_manifest")
+    outputs.publish(spark, table, run_id)
     return folder
 
 
-def read_stored_facts(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(
-        "id bigint, cnpj string, razao_social string, valor_despesas decimal(15,2), created_at timestamp, "
-        "ano int, trimestre string").parquet(f"{folder}/despesas_consolidadas").select(*facts.FACT_COLUMNS)
-
-
 def load_expense_facts(spark: SparkSession, root: str) -> DataFrame:
     raw = inputs.raw_registry(spark, root)
-    folder = store_expense_facts(spark, inputs.stored_facts(spark, root), inputs.consolidated(spark, root),
-                                 registry.registry_cnpjs(raw), new_run_dir(spark, "expense_facts"))
-    return read_stored_facts(spark, folder)
+    table = new_run_dir(spark, "expense_facts")
+    store_expense_facts(spark, inputs.stored_facts(spark, root), inputs.consolidated(spark, root),
+                        registry.registry_cnpjs(raw), table)
+    return read_facts(spark, table)
 
 
 def summary_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 from decimal import Decimal
+from pathlib import Path
 
 from quarterlake.operators import facts, loads
 from quarterlake.operators.identity import identity_groups
@@ -54,14 +55,25 @@ def test_validate_and_merge(spark):
     assert without_ids(again) == without_ids(merged)
 
 
-def test_store_publishes_partitioned_version(spark, scratch):
+def test_loads_write_only_touched_periods(spark, scratch):
     folder = table_loads.store_expense_facts(spark, _stored(spark), _new(spark), _cnpjs(spark), scratch)
-    assert outputs.latest_run(spark, scratch).endswith(folder.split("/")[-1])
-    stored = table_loads.read_stored_facts(spark, folder)
-    assert stored.count() == 5
+    assert outputs.latest_run(spark, scratch) == folder
+    first = table_loads.read_facts(spark, scratch)
+    assert first.count() == 5
     assert spark.read.parquet(f"{folder}/quarantine").count() == 4
-    assert {p.name.split("=")[0] for p in __import__("pathlib").Path(f"{folder}/despesas_consolidadas").iterdir()
-            if "=" in p.name} == {"ano"}
+    # A second load touching only 1T2024 writes one period folder and keeps the rest.
+    later = spark.createDataFrame([("r9", "11111111000191", "A", "1T", 2024, Decimal("11.00"))],
+                                  "reg_ans string, cnpj string, razao_social string, trimestre string, "
+                                  "ano int, valor_despesas decimal(15,2)")
+    second = table_loads.store_expense_facts(spark, _stored(spark), later, _cnpjs(spark), scratch)
+    written = [p.name for p in Path(f"{second}/data").iterdir() if p.name.startswith("_period=")]
+    assert len(written) == 1
+    got = sorted((r.id, r.cnpj, r.trimestre, r.ano, r.valor_despesas) for r in table_loads.read_facts(spark, scratch).collect())
+    assert got == [(4, "2222222000100", "1T", 2024, Decimal("5.00")), (5, "33333333000133", "5T", 2019, Decimal("-1.00")),
+                   (6, "11111111000191", "2T", 2024, Decimal("99.00")), (7, "44444444000144", "2T", 2024, Decimal("7.00")),
+                   (8, "11111111000191", "1T", 2024, Decimal("11.00"))]
+    only = table_loads.read_facts(spark, scratch, periods=[(2024, "2T")])
+    assert sorted(r.id for r in only.collect()) == [6, 7]
 
 
 def test_stamp_rows_dense_in_load_order(spark):

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterlake.session import ensure_checkpoint_dir
 from quarterlake.sources import archives, tables
 
 
 def _members(spark: SparkSession, root: str) -> DataFrame:
-    return archives.archive_members(tables.read_table(spark, root, tables.LEDGER_ARCHIVES))
+    """Expanded members, checkpointed: every later branch reads them without unzipping again."""
+    ensure_checkpoint_dir(spark)
+    return archives.archive_members(tables.read_table(spark, root, tables.LEDGER_ARCHIVES)).checkpoint()
 
 
 def archive_members(spark: SparkSession, root: str) -> DataFrame:
-    return _members(spark, root)
+    return archives.archive_members(tables.read_table(spark, root, tables.LEDGER_ARCHIVES))
 
 
 def classify_members(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@
 * ``dense_ids`` numbers rows 1..n in a total order. An unpartitioned window would
   run on one task; instead the rows are range-partitioned on the order, numbered
   inside each partition, and shifted by the counts of the partitions before them.
-  The numbered rows are checkpointed first so that the per-partition counts and the
+  The numbered rows are checkpointed so that the per-partition counts and the
   numbers come from one materialized copy, even if a task is recomputed.
 * ``rank_within`` turns dense ids over (group, order) into 1-based positions inside
   each group, again without one task per group.
@@ -49,7 +49,9 @@ def dense_ids(df: DataFrame, order: Sequence[str | Column], id_col: str = "id",
     ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = _cols(order)
-    tagged = (df.repartitionByRange(n, *order_cols)
+    # Range partitioning samples its input in a separate pass; checkpointing the
+    # input first keeps an expensive upstream plan from running twice.
+    tagged = (df.checkpoint(eager=True).repartitionByRange(n, *order_cols)
               .sortWithinPartitions(*order_cols)
               .withColumn("_mid", F.monotonically_increasing_id())
               .checkpoint(eager=True))

@@ -1,4 +1,7 @@
-"""Column expressions on small hand-made rows, odd values included."""
+"""Column expressions on small hand-made rows, odd values included.
+
+All tax ids, keys and amounts here are made up for the test.
+"""
 
 from decimal import Decimal
 

@@ -120,3 +120,12 @@ def test_reversal_lines(built):
     got = [tuple(r) for r in cleaning.reversal_lines(built["lines"]).collect()]
     assert sorted(got) == [("300713", "1T", 2025, 1, 0, 1, Decimal("-100.00")),
                            ("400001", "2T", 2025, 1, 1, 0, Decimal("0.00"))]
+
+
+def test_decimal_comma_keeps_comma_amounts(built):
+    totals = cleaning.quarterly_totals(cleaning.claim_lines(built["lines"], decimal_comma=True))
+    facts_df = consolidation.consolidate(totals, built["raw"])
+    beta = {(r.trimestre, r.valor_despesas) for r in facts_df.filter("reg_ans = '400001'").collect()}
+    assert beta == {("1T", Decimal("50000.00")), ("2T", Decimal("1234.56")), ("3T", Decimal("40000.00"))}
+    counts = {r.metric: r.n for r in consolidation.cleaning_counts(built["lines"], built["raw"], True).collect()}
+    assert (counts["not_positive"], counts["unparseable"], counts["facts"]) == (1, 0, 9)

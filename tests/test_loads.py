@@ -134,3 +134,18 @@ def test_identity_groups_on_a_long_chain(spark):
                                 "data_registro_ans string")
     got = {(r.group_id, r.num_keys, r.num_cnpjs) for r in identity_groups(raw).collect()}
     assert got == {("1000", 301, 300)}
+
+
+def test_registry_load_quarantines_and_numbers_in_file_order(spark):
+    # Made-up dimension rows: one with a three-letter state, one without a name.
+    dim = spark.createDataFrame(
+        [("33333333000133", "r3", "C", "m", "SP", 30), ("11111111000111", "r1", "A", "m", "RJ", 10),
+         ("22222222000122", "r2", "B", "m", "SPX", 20), ("44444444000144", "r4", None, "m", None, 40),
+         ("55555555000155", "r5", "E", "m", None, 50)],
+        "cnpj string, registro_ans string, razao_social string, modalidade string, uf string, src_row bigint")
+    stored, bad = loads.registry_load(dim)
+    assert [(r.id, r.cnpj) for r in stored.orderBy("id").collect()] == [
+        (1, "11111111000111"), (2, "33333333000133"), (3, "55555555000155")]
+    assert len({r.created_at for r in stored.collect()}) == 1
+    assert sorted((r.cnpj, r.rules) for r in bad.collect()) == [
+        ("22222222000122", ["uf_formato"]), ("44444444000144", ["razao_social_not_null"])]

@@ -80,3 +80,32 @@ def test_late_filings(spark):
     got = [(r.file_name, str(r.period_end), r.days_late, r.num_lines, r.claim_lines, r.claims_total)
            for r in cleaning.late_filings(on_time.unionByName(late).unionByName(undated)).collect()]
     assert got == [("2T2024_b.csv", "2024-06-30", 216, 2, 1, Decimal("3.00"))]
+
+
+def test_archive_ingest_exactly_once_across_restarts(spark, scratch):
+    from quarterlake.sources import archives
+    from quarterlake.streaming import archive_ingest
+    from test_archives import make_archive
+    data = make_archive()
+    schema = "archive_id bigint, archive_name string, fetched_at timestamp, content binary"
+    first = spark.createDataFrame([(1, "1T2025.zip", dt.datetime(2025, 4, 1), data)], schema)
+    again = spark.createDataFrame([(2, "1T2025.zip", dt.datetime(2025, 5, 1), data)], schema)
+    src, out, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
+    first.write.parquet(f"{src}/a")
+
+    def run():
+        stream = spark.readStream.schema(first.schema).option("recursiveFileLookup", "true").parquet(src)
+        archive_ingest.start(spark, stream, out, ckpt).awaitTermination()
+
+    run()
+    again.write.parquet(f"{src}/b")
+    run()
+    run()  # nothing new: no batch, nothing appended
+    got = sorted(tuple(r) for r in archive_ingest.ingested_claims(spark, out).collect())
+    both = first.unionByName(again)
+    members = archives.archive_members(both)
+    classified = archives.classify_members(members)
+    rows, _ = archives.member_rows(classified, members)
+    want = sorted(tuple(r) for r in archives.claim_lines(classified, rows).collect())
+    assert got == want and {r[0] for r in got} == {1, 2}
+    assert archive_ingest.skipped(spark, out).count() == 8

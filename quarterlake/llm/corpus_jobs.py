@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from quarterlake.llm import jaccard_join, line_dedup, packing, phrase_index, quality_rules
+from quarterlake.llm import (jaccard_join, license_rules, line_dedup, packing, page_text, personal_data, phrase_index,
+                             quality_rules, url_rules, warc_archives)
+from quarterlake.llm.url_rules import HostRule
 from quarterlake.sources.tables import read_table
 
 
@@ -43,3 +45,42 @@ def lines_kept(spark: SparkSession, root: str) -> DataFrame:
     return kept.select("doc_id", F.size("lines").cast("long").alias("n_lines"),
                        (F.size("lines") - F.size("kept_lines")).cast("long").alias("n_dropped"),
                        F.sha2(F.array_join("kept_lines", "\n"), 256).alias("kept_sha256"))
+
+
+#: Verdicts on parts of the web that are decided by hand.
+HOST_RULES = [HostRule("block", "net", "/"), HostRule("allow", "example.net", "/en/"),
+              HostRule("block", "example.com", "/de/"), HostRule("allow", "org", "/fr/")]
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licences that each document names or reproduces, with the sentences that say so."""
+    return license_rules.find_licenses(read_table(spark, root, "documents"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page as read back from WARC archives: size and digest of its payload, and what it repeats."""
+    records = warc_archives.archive_round_trip(read_table(spark, root, "pages"))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's URL is allowed, by written rules or ones mined from the labelled pages."""
+    pages = read_table(spark, root, "pages").select("page_id", "url")
+    labels = read_table(spark, root, "labels")
+    labelled = pages.join(labels.withColumnRenamed("doc_id", "page_id"), "page_id").select(
+        "url", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("blocked"))
+    return url_rules.judge_urls(pages, labelled, HOST_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of strict personal-data spans per document, their checksum, and all spans found."""
+    found = personal_data.find_personal_data(read_table(spark, root, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["begin"], x["end"])), ",")
+    is_kind = lambda kind: lambda x: x["kind"] == kind
+    counts = [F.size(F.filter("base_spans", is_kind(k))).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed("base_spans"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page and its length."""
+    return page_text.extract_text(read_table(spark, root, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))

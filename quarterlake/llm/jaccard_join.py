@@ -65,27 +65,93 @@ def part_signatures(shingles: np.ndarray, percent: int, classes: list[tuple[int,
     return np.concatenate(out) if out else np.zeros(0, dtype=np.uint64)
 
 
-def _describe(width: int, percent: int):
+#: Part hashes a task gathers before it sends them on.
+_GATHERED = 1_000_000
+_DESCRIBED = ("doc_id long, n_shingles long, set_key binary, bucket int, parts binary, firsts binary, many binary, "
+              "others array<struct<part:long,doc_id:long>>")
+_DESCRIBED_TYPES = pa.schema([
+    ("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.binary()), ("bucket", pa.int32()), ("parts", pa.binary()),
+    ("firsts", pa.binary()), ("many", pa.binary()), ("others", pa.list_(pa.struct([("part", pa.int64()), ("doc_id", pa.int64())])))])
+
+
+def _pack_ids(ids: np.ndarray) -> bytes:
+    """Ids byte by byte, all highest bytes together, which compresses well."""
+    return ids.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack_ids(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+
+
+def _describe(width: int, percent: int, buckets: int):
+    """Reads texts into rows of three kinds: documents, part hashes by bucket, and parts held more than once.
+
+    Of the documents of a task that share a part, only the smallest goes to the part's
+    bucket; the others wait in ``others`` until the part's pivot is known. So a part that
+    very many documents share costs its bucket one entry for each task. Texts with equal
+    sets are linked by their key, and one of them in a task stands for all.
+    """
+    def gathered(parts: list[np.ndarray], docs: list[np.ndarray]) -> pa.RecordBatch:
+        parts, docs = np.concatenate(parts), np.concatenate(docs)
+        order = np.lexsort((docs, parts))
+        parts, docs = parts[order], docs[order]
+        first = np.r_[True, parts[1:] != parts[:-1]][:len(parts)]
+        many = np.r_[~first[1:], False][first]
+        others = pa.StructArray.from_arrays([pa.array(parts[~first].view(np.int64)), pa.array(docs[~first])], ["part", "doc_id"])
+        parts, docs = parts[first], docs[first]
+        bucket = ((parts >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+        edges = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
+        rows = [{"bucket": k, "parts": parts[low:high].tobytes(), "firsts": _pack_ids(docs[low:high]), "many": many[low:high].tobytes()}
+                for k, (low, high) in enumerate(zip(edges, edges[1:])) if high > low]
+        out = pa.RecordBatch.from_pylist(rows + [{}], _DESCRIBED_TYPES)
+        lists = pa.ListArray.from_arrays(np.r_[np.zeros(len(rows) + 1), len(others)].astype(np.int32), others)
+        return pa.RecordBatch.from_arrays([*out.columns[:-1], lists], schema=_DESCRIBED_TYPES)
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes = _size_classes(percent, 1000)
+        classes, seen, parts, docs, held = _size_classes(percent, 1000), set(), [], [], 0
         for batch in batches:
-            for first in range(0, len(batch), 1000):
-                part = batch.slice(first, 1000)
-                sizes, keys, signatures = [], [], []
-                for s in shingle_sets(part.column(1), width):
+            for start in range(0, len(batch), 1000):
+                some = batch.slice(start, 1000)
+                sizes, keys = [], []
+                for doc_id, s in zip(some.column(0).to_pylist(), shingle_sets(some.column(1), width)):
                     if len(s) >= classes[-1][0]:
                         classes = _size_classes(percent, 2 * len(s))
                     sizes.append(len(s))
                     keys.append(s.sum(dtype=np.uint64).tobytes() + mix(s + _SEED).sum(dtype=np.uint64).tobytes())
-                    signatures.append(part_signatures(s, percent, classes))
-                edges = np.r_[0, np.cumsum([len(x) for x in signatures])].astype(np.int32)
-                flat = np.concatenate(signatures).view(np.int64) if signatures else np.zeros(0, np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                     pa.ListArray.from_arrays(edges, pa.array(flat))], ["doc_id", "n_shingles", "set_key", "signatures"])
+                    if doc_id is None or keys[-1] in seen:
+                        continue
+                    if len(seen) >= 500_000:
+                        seen.clear()
+                    seen.add(keys[-1])
+                    parts.append(part_signatures(s, percent, classes))
+                    docs.append(np.full(len(parts[-1]), doc_id, np.int64))
+                    held += len(parts[-1])
+                nothing = [pa.nulls(len(some), t) for t in _DESCRIBED_TYPES.types[3:]]
+                yield pa.RecordBatch.from_arrays([some.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), *nothing],
+                                                 schema=_DESCRIBED_TYPES)
+                if held >= _GATHERED:
+                    yield gathered(parts, docs)
+                    parts, docs, held = [], [], 0
+        if held:
+            yield gathered(parts, docs)
     return describe
 
 
+def _find_pivots(group: pa.Table) -> pa.Table:
+    """``part``, ``region`` and ``doc_id`` for the parts of one bucket that several documents share."""
+    columns = [group.column(c).to_pylist() for c in ("parts", "firsts", "many")]
+    parts = np.concatenate([np.frombuffer(x, np.uint64) for x in columns[0]])
+    docs = np.concatenate([_unpack_ids(x) for x in columns[1]])
+    many = np.concatenate([np.frombuffer(x, bool) for x in columns[2]])
+    order = np.lexsort((docs, parts))
+    parts, docs, many = parts[order], docs[order], many[order]
+    starts = np.flatnonzero(np.r_[True, parts[1:] != parts[:-1]])
+    size = np.diff(np.r_[starts, len(parts)])
+    shared = np.repeat((size > 1) | np.logical_or.reduceat(many, starts), size)
+    region = np.repeat(docs[starts], size)
+    return pa.table({"part": parts[shared].view(np.int64), "region": region[shared], "doc_id": docs[shared]})
+
+
 def _overlaps(one: np.ndarray, flat: np.ndarray, bounds: np.ndarray, rows: np.ndarray, marks: np.ndarray) -> np.ndarray:
     """How many n-grams each of ``rows`` shares with the set ``one``; sets are numbered n-grams."""
     sizes = bounds[rows + 1] - bounds[rows]
@@ -182,17 +248,21 @@ def near_duplicate_links(docs: DataFrame, width: int = 5, percent: int = 80, reg
     spark = docs.sparkSession
     folder = new_run_dir(spark, "jaccard_join")
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    (docs.mapInArrow(_describe(width, percent), "doc_id long, n_shingles long, set_key binary, signatures array<long>")
-     .write.parquet(f"{folder}/sets"))
-    sets = spark.read.parquet(f"{folder}/sets")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    docs.mapInArrow(_describe(width, percent, buckets), _DESCRIBED).write.parquet(f"{folder}/sets")
+    described = spark.read.parquet(f"{folder}/sets")
+    sets = described.where("set_key is not null").select("doc_id", "n_shingles", "set_key")
     named = sets.where("doc_id is not null and n_shingles > 0")
     classes = named.groupBy("set_key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last"))
     copies = (named.select("set_key", F.col("doc_id").alias("b")).join(classes.where("a < last"), "set_key")
               .where("a < b").select("a", "b"))
-    distinct = named.join(classes.select(F.col("a").alias("doc_id")), "doc_id", "left_semi")
-    parts = distinct.select("doc_id", F.explode("signatures").alias("part"))
-    pivots = parts.groupBy("part").agg(F.min("doc_id").alias("region"), F.max("doc_id").alias("last")).where("region < last")
-    parts.join(pivots, "part").select("region", "doc_id").distinct().write.parquet(f"{folder}/regions")
+    (described.where("bucket is not null").select("bucket", "parts", "firsts", "many").groupBy("bucket")
+     .applyInArrow(_find_pivots, "part long, region long, doc_id long").write.parquet(f"{folder}/pivots"))
+    pivots = spark.read.parquet(f"{folder}/pivots")
+    others = (described.where("others is not null").select(F.inline("others"))
+              .join(pivots.where("doc_id = region").select("part", "region").distinct(), "part"))
+    (pivots.select("region", "doc_id").union(others.select("region", "doc_id")).distinct()
+     .write.parquet(f"{folder}/regions"))
     regions = (spark.read.parquet(f"{folder}/regions").join(docs, "doc_id")
                .select(F.col("region").cast("string").alias("region"), "doc_id", "text"))
 

@@ -38,13 +38,21 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield np.unique(window_hashes(words, min(width, len(words)) or 1))
 
 
+def _most_different(sizes: int, percent: int) -> int:
+    """How many n-grams two linked sets of so many together can at most not share."""
+    return sizes * (100 - percent) // (100 + percent)
+
+
 def _size_classes(percent: int, largest: int) -> list[tuple[int, int, int]]:
-    """(low, high, parts): sets of sizes low .. high - 1 that are linked have an equal one of ``parts`` parts."""
+    """(low, high, parts): sets of sizes low .. high - 1 that are linked have equal ones among ``parts`` parts.
+
+    There are some parts more than the least number, so that few sets depend on empty ones.
+    """
     classes, low = [], 1
     while low <= largest:
         high = max(low + 1, int(low * _CLASS_GROWTH))
-        # |A| + |B| - 2 |A and B| is at most this share of |A| + |B|.
-        classes.append((low, high, 2 * (high - 1) * (100 - percent) // (100 + percent) + 1))
+        different = _most_different(2 * (high - 1), percent)
+        classes.append((low, high, different + 3 + different // 25 if different else 1))
         low = high
     return classes
 
@@ -61,7 +69,11 @@ def part_signatures(shingles: np.ndarray, percent: int, classes: list[tuple[int,
         sums = np.zeros(n + 1, dtype=np.uint64)
         np.cumsum(mix(shingles[order] + _SEED), out=sums[1:])
         label = np.arange(parts, dtype=np.uint64) + np.uint64(number << 32)
-        out.append(mix(sums[edges[1:]] - sums[edges[:-1]] + mix(label)))
+        hashes = mix(sums[edges[1:]] - sums[edges[:-1]] + mix(label))
+        filled = edges[1:] > edges[:-1]
+        # Parts without a difference are equal. If they outnumber this set's empty parts, a filled one is among them.
+        equal = parts - _most_different(n + min(n * 100 // percent, high - 1), percent)
+        out.append(hashes[filled] if equal > parts - np.count_nonzero(filled) else hashes)
     return np.concatenate(out) if out else np.zeros(0, dtype=np.uint64)
 
 

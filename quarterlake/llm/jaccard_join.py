@@ -325,5 +325,7 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     copies = groups.where("component_id < doc_id").select("doc_id").distinct()
     repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
     kept = docs.join(copies, "doc_id", "left_anti")
+    if repeated.isEmpty():
+        return kept.select(docs.columns)
     once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)

@@ -87,12 +87,14 @@ def read_blocks(page: str) -> tuple[list[str], bool]:
     return (main, True) if main else ([b for b, _ in blocks], False)
 
 
-def repeated_tokens(streams: list[np.ndarray], least_run: int, least_pages: int) -> list[np.ndarray]:
+def repeated_tokens(streams: list[np.ndarray], least_run: int, least_pages: int,
+                    blocks: list[list[int]] | None = None) -> list[np.ndarray]:
     """For each stream of token numbers, which tokens lie in a run that ``least_pages`` distinct streams share.
 
     Suffixes are ranked by their first token and then, doubling, by twice as many, until
     ``least_run`` tokens are compared; equal ranks are then neighbours in the suffix array.
-    Runs do not reach over the end of a stream. Equal streams count once.
+    Runs do not reach over the end of a stream, nor of its ``blocks`` if their lengths are
+    given. Equal streams count once.
     """
     page = np.repeat(np.arange(len(streams)), [len(s) for s in streams])
     distinct = {s.tobytes(): i for i, s in reversed(list(enumerate(streams)))}
@@ -109,7 +111,7 @@ def repeated_tokens(streams: list[np.ndarray], least_run: int, least_pages: int)
         later[:n - step] = rank[step:]
         _, rank = np.unique(rank.astype(np.int64) * (n + 1) + later + 1, return_inverse=True)
         width += step
-    left = np.r_[np.flatnonzero(np.diff(page)) + 1, n]
+    left = np.cumsum([length for own in blocks or [[len(s)] for s in streams] for length in own])
     whole = left[np.searchsorted(left, np.arange(n), "right")] - np.arange(n) >= least_run
     suffixes = np.flatnonzero(whole)
     order = suffixes[np.lexsort((same[page[suffixes]], rank[suffixes]))]
@@ -133,8 +135,9 @@ def unique_text(pages: list[list[str]], articles: list[bool], least_run: int = 4
     """
     numbers: dict[str, int] = {}
     streams = [np.array([numbers.setdefault(w, len(numbers)) for b in blocks for w in b.split(" ")], np.int64) for blocks in pages]
-    loose = repeated_tokens(streams, least_run, max(3, len(pages) // 10))
-    strict = repeated_tokens(streams, least_run, max(5, len(pages) // 2 + 1))
+    lengths = [[b.count(" ") + 1 for b in blocks] for blocks in pages]
+    loose = repeated_tokens(streams, least_run, max(3, len(pages) // 10), lengths)
+    strict = repeated_tokens(streams, least_run, max(5, len(pages) // 2 + 1), lengths)
     out = []
     for blocks, is_article, few, most in zip(pages, articles, loose, strict):
         kept, at = [], 0
@@ -170,7 +173,6 @@ def extract_text(pages: DataFrame, pages_per_group: int = 500) -> DataFrame:
                      pa.array([a for _, a in found], pa.bool_())], ["page_id", "url", "host", "blocks", "is_article"])
 
     def clean(group: pa.Table) -> pa.Table:
-        # Equal pages first, in one order, so that a repeated task finds the same runs.
         texts = unique_text(group.column("blocks").to_pylist(), group.column("is_article").to_pylist())
         return pa.table({"page_id": group.column("page_id"), "url": group.column("url"), "text": pa.array(texts, pa.string())})
 

@@ -103,12 +103,13 @@ def rekey(df: DataFrame, mapping: DataFrame, col: str = "cnpj") -> DataFrame:
 
 def zero_padding_mapping(facts: DataFrame) -> DataFrame:
     """Each distinct tax id of 1 to 13 ASCII digits mapped to itself left-padded to 14."""
-    return (facts.select(F.col("cnpj").alias("old_cnpj")).filter(F.col("old_cnpj").rlike(r"^[0-9]{1,13}$"))
+    return (facts.select(F.col("cnpj").alias("old_cnpj")).filter(F.col("old_cnpj").rlike(r"^[0-9]{1,13}\z"))
             .distinct().withColumn("new_cnpj", F.lpad("old_cnpj", 14, "0")))
 
 
 def new_duplicates(before: DataFrame, after: DataFrame, keys: list[str]) -> DataFrame:
-    """Keys duplicated in ``after`` that were not duplicated in ``before``."""
-    def dup(df):
-        return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("num_rows")).filter(F.col("num_rows") > 1)
-    return dup(after).join(dup(before).select(*keys), keys, "left_anti")
+    """Keys with several rows in ``after`` and more of them than in ``before``."""
+    def rows(df, name):
+        return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+    more = rows(after, "num_rows").filter(F.col("num_rows") > 1).join(rows(before, "_before"), keys, "left")
+    return more.filter(F.col("num_rows") > F.coalesce("_before", F.lit(0))).drop("_before")

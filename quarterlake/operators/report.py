@@ -15,7 +15,7 @@ NBSP = "\u00a0"
 
 def format_tax_id(c: Column) -> Column:
     """14 digits as NN.NNN.NNN/NNNN-NN; other values unchanged."""
-    return F.regexp_replace(c, r"^(\d{2})(\d{3})(\d{3})(\d{4})(\d{2})$", "$1.$2.$3/$4-$5")
+    return F.regexp_replace(c, r"^(\d{2})(\d{3})(\d{3})(\d{4})(\d{2})\z", "$1.$2.$3/$4-$5")
 
 
 def format_money(c: Column) -> Column:
@@ -32,9 +32,10 @@ def _two_places(c: Column) -> Column:
 def format_money_short(c: Column) -> Column:
     """R$ value in bi / mi / mil with 2 places and '.' decimals; NULL or 0 gives 'R$ 0'."""
     v = c.cast("decimal(38,6)")
-    short = (F.when(v >= 1e9, F.concat(_two_places(v / F.lit(1000000000)), F.lit(" bi")))
-             .when(v >= 1e6, F.concat(_two_places(v / F.lit(1000000)), F.lit(" mi")))
-             .when(v >= 1e3, F.concat(_two_places(v / F.lit(1000)), F.lit(" mil")))
+    # Rounded once, to a hundredth of the unit, before it is divided.
+    short = (F.when(v >= 1e9, F.concat(_two_places(F.round(v, -7) / F.lit(1000000000)), F.lit(" bi")))
+             .when(v >= 1e6, F.concat(_two_places(F.round(v, -4) / F.lit(1000000)), F.lit(" mi")))
+             .when(v >= 1e3, F.concat(_two_places(F.round(v, -1) / F.lit(1000)), F.lit(" mil")))
              .otherwise(_two_places(v)))
     return F.when(F.coalesce(c, F.lit(0)) == 0, F.lit("R$ 0")).otherwise(F.concat(F.lit("R$ "), short))
 

@@ -38,11 +38,9 @@ def _write_consolidation(spark: SparkSession, folder: str, resolved: DataFrame,
     outputs.write_csv(facts, f"{folder}/consolidated")
     outputs.write_csv(facts, f"{folder}/consolidated_gzip", compression="gzip")
     outputs.write_csv(dim, f"{folder}/registry")
-    # Enriched and aggregated outputs are derived from the written facts, so the
-    # consolidation is not recomputed for them.
-    written = spark.read.schema(facts.schema).option("header", True).option("escape", '"').csv(
-        f"{folder}/consolidated")
-    enriched = consolidation.enrich(written, dim)
+    # CSV is an output only: readers of the run get its rows, exact in every character, from Parquet.
+    outputs.write_parquet(facts, f"{folder}/consolidated_rows")
+    enriched = consolidation.enrich(spark.read.parquet(f"{folder}/consolidated_rows"), dim)
     outputs.write_csv(enriched, f"{folder}/enriched")
     outputs.write_csv(consolidation.aggregate_by_name_state(enriched), f"{folder}/aggregated")
     outputs.write_parquet(consolidation.rejects_from(resolved), f"{folder}/rejected_operator_quarters")
@@ -65,9 +63,7 @@ def run_ledger_etl(spark: SparkSession, lines: DataFrame, raw_registry: DataFram
 
 
 def read_consolidated(spark: SparkSession, folder: str) -> DataFrame:
-    return (spark.read.schema("reg_ans string, cnpj string, razao_social string, trimestre string, ano int, "
-                              "valor_despesas decimal(15,2)")
-            .option("header", True).option("escape", '"').csv(f"{folder}/consolidated"))
+    return spark.read.parquet(f"{folder}/consolidated_rows")
 
 
 def ledger_etl_run(spark: SparkSession, root: str) -> DataFrame:

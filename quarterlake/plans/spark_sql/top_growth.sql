@@ -1,18 +1,14 @@
 -- Five operators with the largest growth between their own first and last stored quarter.
-WITH ranked AS (
-  SELECT cnpj, razao_social, valor_despesas,
-         ROW_NUMBER() OVER (PARTITION BY cnpj ORDER BY ano, trimestre) AS from_first,
-         ROW_NUMBER() OVER (PARTITION BY cnpj ORDER BY ano DESC, trimestre DESC) AS from_last,
-         COUNT(*) OVER (PARTITION BY cnpj) AS periods
-  FROM despesas_consolidadas
-),
-ends AS (
-  SELECT cnpj, MAX(razao_social) AS razao_social,
-         MAX(CASE WHEN from_first = 1 THEN valor_despesas END) AS despesa_inicial,
-         MAX(CASE WHEN from_last = 1 THEN valor_despesas END) AS despesa_final
-  FROM ranked WHERE periods >= 2 GROUP BY cnpj
-)
 SELECT razao_social, cnpj, despesa_inicial, despesa_final,
        CAST(ROUND((despesa_final - despesa_inicial) * 100 / despesa_inicial, 2) AS DECIMAL(20,2)) AS crescimento_percentual
-FROM ends WHERE despesa_inicial > 0 AND despesa_final > 0
-ORDER BY crescimento_percentual DESC, cnpj LIMIT 5
+FROM (
+  SELECT cnpj, MAX(razao_social) AS razao_social,
+         MIN_BY(valor_despesas, STRUCT(ano, trimestre)) AS despesa_inicial,
+         MAX_BY(valor_despesas, STRUCT(ano, trimestre)) AS despesa_final
+  FROM despesas_consolidadas
+  GROUP BY cnpj
+  HAVING COUNT(*) > 1
+)
+WHERE despesa_inicial > 0 AND despesa_final > 0
+ORDER BY crescimento_percentual DESC, cnpj
+LIMIT 5

@@ -18,6 +18,7 @@ the only Python code on executors. Everything after runs as Spark expressions:
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Iterator
 
@@ -44,15 +45,27 @@ KINDS = {".csv": "delimited", ".txt": "delimited", ".xlsx": "workbook", ".xls":
 SEPARATORS = [";", ",", "|", "\t"]
 
 _BOM = "\ufeff"
-# One CSV record: runs of ordinary characters and double-quoted fields (which may
-# hold separators, doubled quotes and line breaks). Possessive quantifiers keep
-# the matcher from backtracking or recursing per character on long fields.
-_RECORD = r'(?:[^"\r\n]++|"(?:[^"]++|"")*+")++'
+# A field: quoted if it begins with a double quote that is closed again (it may then hold
+# separators, doubled quotes and line breaks), else everything up to the separator or line
+# end, quotes included. Possessive quantifiers keep the matcher from backtracking or
+# recursing per character on long fields.
+_FIELD = r'(?:"(?:[^"]++|"")*+"[^{0}\r\n]*+|[^{0}\r\n]*+)'
+
+
+def _records(text: Column, separator: Column) -> Column:
+    """The CSV records of a text, without empty lines."""
+    records = None
+    for s in SEPARATORS:
+        field = _FIELD.format(re.escape(s))
+        found = F.regexp_extract_all(text, F.lit(rf"(?=[^\r\n]){field}(?:{re.escape(s)}{field})*+"), 0)
+        records = F.when(separator == s, found) if records is None else records.when(separator == s, found)
+    return records
 
 
 def _expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     import io
     import zipfile
+    import zlib
     for pdf in batches:
         for archive_id, content in zip(pdf["archive_id"], pdf["content"]):
             try:
@@ -64,8 +77,11 @@ def _expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for i, info in enumerate(infos):
                 if info.filename.endswith("/"):
                     continue
-                data = zf.read(info)
-                rows.append((archive_id, i, info.filename, len(data), data))
+                try:
+                    data = zf.read(info)
+                except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError):
+                    data = None  # damaged or encrypted: listed without content, and reported as unreadable
+                rows.append((archive_id, i, info.filename, info.file_size, data))
             if rows:
                 yield pd.DataFrame(rows, columns=["archive_id", "member_index", "member_name", "size", "content"])
 
@@ -177,13 +193,13 @@ def delimited_rows(classified: DataFrame, members: DataFrame) -> DataFrame:
     width = layouts.agg(F.max("width")).first()[0]
     if width is None:
         return _empty_rows(classified)
-    header_fields = _parse(F.regexp_extract("header", "^(" + _RECORD + ")", 1), F.col("separator"), width)
+    header_fields = _parse(F.col("header"), F.col("separator"), width)
     key, amount, desc = _roles(_normalized(header_fields))
     layouts = layouts.select("encoding", "separator", "header", key.alias("key_i"), amount.alias("amount_i"),
                              desc.alias("desc_i"))
     records = (d.join(layouts, ["encoding", "separator", "header"])
                .select("archive_id", "member_index", "separator", "key_i", "amount_i", "desc_i",
-                       F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD), 0)).alias("record", "rec"))
+                       F.posexplode(_records(F.col("text"), F.col("separator"))).alias("record", "rec"))
                .filter(F.col("record") >= 1))
     fields = _parse(F.col("rec"), F.col("separator"), width)
     return _resolve(records.withColumn("f", fields))

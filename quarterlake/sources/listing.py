@@ -10,17 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# An <a> start tag; quoted attribute values may hold '>'.
-_A_TAG = r"""(?is)<a(?=[\s>/])(?:[^>"']|"[^"]*"|'[^']*')*>"""
+# Comments, also one that is never closed: links in them are not on the page.
+_COMMENT = r"(?s)<!--.*?(?:-->|\z)"
+# An <a> start tag; quoted attribute values may hold '>'. Possessive groups match tags of any length.
+_A_TAG = r"""(?is)<a(?=[\s>/])(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
 # The href attribute of a tag: the quote character, then the value up to the same quote.
-_HREF = r"""(?is)^<a(?:[^>"']|"[^"]*"|'[^']*')*?\shref\s*=\s*(["'])(.*?)\1"""
-_YEAR = r"^20\d{2}$"
+_HREF = r"""(?is)^<a(?:(?!\shref\s*=)[^>"']|"[^"]*+"|'[^']*+')*+\shref\s*=\s*(["'])(.*?)\1"""
+_YEAR = r"^20\d{2}\z"
 _ARCHIVE = r"^(\d)T(20\d{2})\.zip"
 
 
 def links(pages: DataFrame) -> DataFrame:
     """(url, pos, href) for every link with an href, 1-based in document order."""
-    tags = F.regexp_extract_all(F.col("html"), F.lit(_A_TAG), 0)
+    tags = F.regexp_extract_all(F.regexp_replace("html", _COMMENT, ""), F.lit(_A_TAG), 0)
     with_href = F.filter(tags, lambda t: t.rlike(_HREF))
     hrefs = F.transform(with_href, lambda t: F.regexp_extract(t, _HREF, 2))
     return pages.select("url", F.posexplode(hrefs).alias("p", "href")).select(

@@ -1,13 +1,9 @@
-"""Operator-quarter claim totals maintained as ledger lines arrive.
-
-Lines are read as a stream (``received_at`` is the event time). Copies of a line
-are whole-row equal, so they share ``received_at``: deduplicating on
-(file_name, line_no, received_at) under a watermark on ``received_at`` counts
-each line once while letting the deduplication state expire. The totals
-themselves have no watermark, so a file that arrives long after its quarter
-still updates that quarter's group. Each micro-batch emits the groups it
-changed (update mode); the current value of a group is its row in the latest
-committed batch.
+"""Operator-quarter claim totals maintained as ledger lines arrive, in any order.
+
+Each micro-batch keeps its claims lines, drops those whose (file_name, line_no) an earlier
+batch has committed, and commits the new lines' keys together with the sums they add. There
+is no watermark and no state in memory: a file may arrive any time after its quarter, and a
+copy of a line counts once however late it comes. The totals are the sums of all batches.
 """
 
 from __future__ import annotations
@@ -19,49 +15,44 @@ from quarterlake.functions.amounts import amount_or_zero, round_cents
 from quarterlake.functions.keys import operator_key
 from quarterlake.functions.periods import period_from_name
 from quarterlake.operators import cleaning
-from quarterlake.operators.ranking import keep_first
-from quarterlake.session import new_run_dir
+from quarterlake.session import ensure_checkpoint_dir, new_run_dir
 from quarterlake.sources import tables
 from quarterlake.streaming import commits
 
-TOTALS_SCHEMA = "reg_ans string, trimestre string, ano int, valor_despesas decimal(20,2), num_lines bigint, batch bigint"
 KEY = ["reg_ans", "trimestre", "ano"]
-
-
-def running_totals(lines: DataFrame, dedup_delay: str = "1 day", decimal_comma: bool = False) -> DataFrame:
-    """Streaming totals per (reg_ans, trimestre, ano) over a stream of ledger lines."""
-    unique = (lines.withWatermark("received_at", dedup_delay)
-              .dropDuplicates(["file_name", "line_no", "received_at"]))
-    claims = _claims(unique, decimal_comma)
-    return claims.groupBy(*KEY).agg(F.sum("valor").alias("_sum"), F.count(F.lit(1)).alias("num_lines"))
+LINE = ["file_name", "line_no"]
+LINES_SCHEMA = "file_name string, line_no bigint"
+SUMS_SCHEMA = "reg_ans string, trimestre string, ano int, valor decimal(38,6), num_lines bigint"
 
 
 def _claims(lines: DataFrame, decimal_comma: bool) -> DataFrame:
-    """Claim lines without the batch deduplication (the stream already removed copies)."""
+    """Each claims line once, with its identity, key, period and amount."""
     trimestre, ano = period_from_name(F.col("file_name"))
     return (lines.filter(cleaning.is_claim(F.col("descricao")))
-            .select(operator_key(F.col("reg_ans")).alias("reg_ans"), trimestre.alias("trimestre"),
+            .select(*LINE, operator_key(F.col("reg_ans")).alias("reg_ans"), trimestre.alias("trimestre"),
                     ano.alias("ano"), amount_or_zero(F.col("vl_saldo_final"), decimal_comma).alias("valor"))
-            .filter(F.col("reg_ans").isNotNull() & (F.col("valor") > 0)))
+            .filter(F.col("reg_ans").isNotNull() & (F.col("valor") > 0)).dropDuplicates(LINE))
 
 
-def start(spark: SparkSession, source: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
-    """Start the query; every batch's changed groups go to ``out`` exactly once."""
+def start(spark: SparkSession, source: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+          decimal_comma: bool = False):
+    """Start the query; every batch's new lines and sums go to ``out`` exactly once."""
+    ensure_checkpoint_dir(spark)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*KEY, round_cents(F.col("_sum")).alias("valor_despesas"),
-                            F.col("num_lines").cast("bigint"), F.lit(batch_id).cast("bigint").alias("batch"))
-        commits.write_batch_once(spark, out, batch_id, {"totals": rows})
-    writer = (running_totals(source).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(sink))
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+        known = commits.read_committed(spark, out, "lines", LINES_SCHEMA)
+        new = _claims(batch, decimal_comma).join(known, LINE, "left_anti").checkpoint()
+        sums = new.groupBy(*KEY).agg(F.sum("valor").cast("decimal(38,6)").alias("valor"), F.count(F.lit(1)).alias("num_lines"))
+        commits.write_batch_once(spark, out, batch_id, {"lines": new.select(*LINE), "sums": sums})
+
+    writer = source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def current_totals(spark: SparkSession, out: str) -> DataFrame:
-    """The latest value of every group."""
-    rows = commits.read_committed(spark, out, "totals", TOTALS_SCHEMA)
-    latest = keep_first(rows, KEY, [F.col("batch").desc()])
-    return latest.select(*KEY, "valor_despesas", "num_lines")
+    """The total of every group over all committed batches."""
+    sums = commits.read_committed(spark, out, "sums", SUMS_SCHEMA)
+    return sums.groupBy(*KEY).agg(round_cents(F.sum("valor")).alias("valor_despesas"), F.sum("num_lines").alias("num_lines"))
 
 
 def ledger_stream(spark: SparkSession, root: str, files_per_trigger: int = 1) -> DataFrame:

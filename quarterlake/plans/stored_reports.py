@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterlake.operators import analytics, facts, registry
+from quarterlake.operators import analytics, facts, history, registry
 from quarterlake.operators.report import report_columns as _report_columns
 from quarterlake.plans.inputs import current_facts as _current
 from quarterlake.plans.inputs import operator_registry as _registry
 from quarterlake.plans.inputs import raw_registry, stored_facts
+from quarterlake.sources.tables import read_table
 
 
 def current_facts(spark: SparkSession, root: str) -> DataFrame:
@@ -107,3 +108,13 @@ def operator_history_all(spark: SparkSession, root: str) -> DataFrame:
 
 def report_columns(spark: SparkSession, root: str) -> DataFrame:
     return _report_columns(operator_profiles(spark, root))
+
+
+def stored_fact_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Successive values of everything loaded more than once."""
+    return history.fact_versions(stored_facts(spark, root))
+
+
+def registry_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What each dated registry file changes against the one before."""
+    return history.registry_changes(read_table(spark, root, "registry_snapshots"))

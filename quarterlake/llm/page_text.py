@@ -17,6 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from quarterlake.llm.url_rules import host_of
+from quarterlake.session import new_run_dir
+
+#: Up to so many large hosts, their sizes are sent to every task; beyond, they are joined by a shuffle.
+BROADCAST_HOSTS = 100_000
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|select|textarea|title)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
@@ -178,7 +182,13 @@ def extract_text(pages: DataFrame, pages_per_group: int = 500) -> DataFrame:
 
     columns = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"),
                            F.coalesce(host_of(F.col("url").cast("string")), F.lit("")).alias("host"), F.col("html").cast("string"))
-    sizes = columns.groupBy("host").agg(F.ceil(F.count("*") / pages_per_group).alias("groups"))
-    part = F.pmod(F.xxhash64("page_id", "url"), F.col("groups"))
-    return (columns.mapInArrow(read, blocks_schema).join(sizes, "host").withColumn("part", part)
-            .groupBy("host", "part").applyInArrow(clean, "page_id long, url string, text string"))
+    folder = new_run_dir(pages.sparkSession, "page_text")
+    (columns.groupBy("host").agg(F.ceil(F.count("*") / pages_per_group).alias("groups")).where("groups > 1")
+     .write.parquet(folder))
+    large = pages.sparkSession.read.parquet(folder)
+    if large.count() <= BROADCAST_HOSTS:
+        large = F.broadcast(large)
+    # One key for host and part: the parts of a large host go to different tasks.
+    group = F.concat_ws(" ", "host", F.pmod(F.xxhash64("page_id", "url"), F.coalesce("groups", F.lit(1))))
+    return (columns.mapInArrow(read, blocks_schema).join(large, "host", "left").withColumn("group", group)
+            .groupBy("group").applyInArrow(clean, "page_id long, url string, text string"))

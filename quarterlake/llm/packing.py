@@ -100,7 +100,7 @@ class TokenBytes(dict):
     ids are those of its words. Frequent words are remembered, up to a bound.
     """
 
-    def __init__(self, tokenizer_file: str, remembered: int = 200_000):
+    def __init__(self, tokenizer_file: str, remembered: int = 600_000):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text

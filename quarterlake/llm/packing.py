@@ -9,8 +9,11 @@ sequences is laid end to end and cut into full ones, so that hardly any padding
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -96,30 +99,49 @@ def pack_block(lengths: list[int], capacity: int, slack: int) -> list[list[tuple
 class TokenBytes(dict):
     """Token ids, as little-endian 32-bit bytes, of words with a space before them.
 
-    With this vocabulary no token reaches from a non-space over a space, so a text's
-    ids are those of its words. Frequent words are remembered, up to a bound.
+    With this vocabulary no token reaches from a non-space over a space, nor from letters over
+    punctuation, so a text's ids are those of its words, and a word's those of its letters and
+    of the marks after them. Frequent words are remembered: once ``remembered`` words are held,
+    they become the older half, and those of it that do not occur again are dropped.
     """
 
-    def __init__(self, tokenizer_file: str, remembered: int = 600_000):
+    #: Marks that the vocabulary keeps apart from the letters before them.
+    MARKS = ".,;:!?#$%*)\"|&>"
+
+    def __init__(self, tokenizer_file: str, remembered: int = 700_000):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.remembered = remembered
+        self.older: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
-        import numpy as np
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _ids(self, word: str) -> bytes:
+        line_end, line_break, line_start = word.partition("\n")
+        if line_break and line_end and not line_end[-1].isspace() and line_start and not line_start[0].isspace():
+            return self[line_end] + self.encode("\n" + line_start)
+        letters = word.rstrip(self.MARKS)
+        marks = word[len(letters):]
+        if not marks or len(marks) > 3 or not letters.isalpha():
+            return self.encode(" " + word)
+        if marks not in self.marks:
+            self.marks[marks] = self.encode(marks)
+        return self[letters] + self.marks[marks]
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.encode(" " + word)
+        ids = self.older.get(word) or self._ids(word)
         if len(self) >= self.remembered:
+            self.older = dict(self)
             self.clear()
         if len(word) <= 40:
             self[word] = ids
         return ids
 
     def of(self, text: str) -> bytes:
-        import re
         if not text:
             return b""
         # A space after other white space belongs with it; only spaces after a word divide.
@@ -127,6 +149,12 @@ class TokenBytes(dict):
         return self.encode(words[0]) + b"".join(map(self.__getitem__, words[1:]))
 
 
+@lru_cache(maxsize=1)
+def _token_bytes(tokenizer_file: str) -> TokenBytes:
+    """One per Python worker, so that later tasks know the words of earlier ones."""
+    return TokenBytes(tokenizer_file)
+
+
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
           "offset long, ids binary")
 
@@ -166,7 +194,7 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, end_id: int = 1, slack
                                                    "sequence_id", "offset", "ids"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = TokenBytes(path)
+        known = _token_bytes(path)
         sequence = TaskContext.get().partitionId() << 32
         ids, tokens, held = [], [], 0
         for batch in batches:

@@ -38,5 +38,5 @@ def amount_or_zero(c: Column, decimal_comma: bool = False) -> Column:
 
 
 def round_cents(c: Column, precision: int = 20) -> Column:
-    """Round half-up to cents and fix the decimal type."""
-    return F.round(c, 2).cast(f"decimal({precision},2)")
+    """Round half-up to cents and fix the decimal type; NULL when the amount does not fit it."""
+    return F.round(c, 2).try_cast(f"decimal({precision},2)")

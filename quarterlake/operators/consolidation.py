@@ -3,8 +3,9 @@
 Each total is matched to the registry by operator key, using the first registry
 row of that key in file order. Its tax id must be present and valid; the legal
 name is taken as filed. Totals without a key, with an empty tax id or with an
-invalid one are returned as rejects with the reason, so kept plus rejected
-always equals the input.
+invalid one are returned as rejects with the reason, and so are totals that the
+stored table's amount column cannot hold. Kept plus rejected always equals the
+input.
 """
 
 from __future__ import annotations
@@ -20,6 +21,10 @@ from quarterlake.operators.registry import first_row_per_key
 UNMATCHED = "unmatched"
 EMPTY_TAX_ID = "empty tax id"
 INVALID_TAX_ID = "invalid tax id"
+TOO_LARGE = "total too large"
+
+# The stored table's amount type.
+FACT_AMOUNT = "decimal(15,2)"
 
 FACT_COLUMNS = ["reg_ans", "cnpj", "razao_social", "trimestre", "ano", "valor_despesas"]
 
@@ -32,15 +37,15 @@ def resolve(totals: DataFrame, raw_registry: DataFrame) -> DataFrame:
     joined = totals.join(first, "reg_ans", "left")
     drop = (F.when(F.col("_matched").isNull(), F.lit(UNMATCHED))
             .when(F.col("cnpj_digits") == "", F.lit(EMPTY_TAX_ID))
-            .when(F.col("_tax_reason").isNotNull(), F.lit(INVALID_TAX_ID)))
+            .when(F.col("_tax_reason").isNotNull(), F.lit(INVALID_TAX_ID))
+            .when(F.col("valor_despesas").try_cast(FACT_AMOUNT).isNull(), F.lit(TOO_LARGE)))
     return joined.withColumn("drop_reason", drop)
 
 
 def facts_from(resolved: DataFrame) -> DataFrame:
     return resolved.filter(F.col("drop_reason").isNull()).select(
         "reg_ans", F.col("cnpj_digits").alias("cnpj"), "razao_social", "trimestre", "ano",
-        # A total beyond decimal(15,2) becomes NULL and then breaks the table's rules.
-        F.col("valor_despesas").try_cast("decimal(15,2)").alias("valor_despesas"))
+        F.col("valor_despesas").try_cast(FACT_AMOUNT).alias("valor_despesas"))
 
 
 def rejects_from(resolved: DataFrame) -> DataFrame:

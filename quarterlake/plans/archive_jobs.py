@@ -18,6 +18,10 @@ def archive_members(spark: SparkSession, root: str) -> DataFrame:
     return archives.archive_members(tables.read_table(spark, root, tables.LEDGER_ARCHIVES))
 
 
+def unreadable_archives(spark: SparkSession, root: str) -> DataFrame:
+    return archives.unreadable_archives(tables.read_table(spark, root, tables.LEDGER_ARCHIVES))
+
+
 def classify_members(spark: SparkSession, root: str) -> DataFrame:
     return archives.classify_members(_members(spark, root))
 

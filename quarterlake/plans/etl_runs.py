@@ -42,7 +42,8 @@ def _write_consolidation(spark: SparkSession, folder: str, resolved: DataFrame,
     outputs.write_parquet(facts, f"{folder}/consolidated_rows")
     enriched = consolidation.enrich(spark.read.parquet(f"{folder}/consolidated_rows"), dim)
     outputs.write_csv(enriched, f"{folder}/enriched")
-    outputs.write_csv(consolidation.aggregate_by_name_state(enriched), f"{folder}/aggregated")
+    outputs.write_parquet(consolidation.aggregate_by_name_state(enriched), f"{folder}/aggregated_rows")
+    outputs.write_csv(spark.read.parquet(f"{folder}/aggregated_rows"), f"{folder}/aggregated")
     outputs.write_parquet(consolidation.rejects_from(resolved), f"{folder}/rejected_operator_quarters")
     outputs.write_parquet(counts, f"{folder}/cleaning_counts")
 
@@ -108,9 +109,7 @@ def run_quarterly_etl(spark: SparkSession, fetched: DataFrame, raw_registry: Dat
 
 
 def read_aggregated(spark: SparkSession, folder: str) -> DataFrame:
-    return (spark.read.schema("razao_social string, uf string, total_despesas decimal(20,2), "
-                              "media_despesas decimal(15,2), desvio_padrao double, num_registros bigint")
-            .option("header", True).option("escape", '"').csv(f"{folder}/aggregated"))
+    return spark.read.parquet(f"{folder}/aggregated_rows")
 
 
 def quarterly_etl_run(spark: SparkSession, root: str) -> DataFrame:

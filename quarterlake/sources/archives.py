@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterlake.functions.periods import period_from_name
@@ -86,6 +86,30 @@ def _expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield pd.DataFrame(rows, columns=["archive_id", "member_index", "member_name", "size", "content"])
 
 
+def read_archive_folder(spark: SparkSession, path: str) -> DataFrame:
+    """ZIP files below ``path`` as an archive table; the id is a hash of the file's path.
+
+    Spark's file listing leaves out files of no bytes.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .option("pathGlobFilter", "*.[zZ][iI][pP]").load(path))
+    return files.select(F.xxhash64("path").alias("archive_id"),
+                        F.regexp_extract("path", r"([^/]*)$", 1).alias("archive_name"), "content")
+
+
+def _unopened(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    import io
+    import zipfile
+    for pdf in batches:
+        yield pdf[[not zipfile.is_zipfile(io.BytesIO(content)) for content in pdf["content"]]][["archive_id", "archive_name", "size"]]
+
+
+def unreadable_archives(archives: DataFrame) -> DataFrame:
+    """Archives that cannot be opened, so that none of their members is listed anywhere else."""
+    return archives.select("archive_id", "archive_name", F.octet_length("content").cast("bigint").alias("size"),
+                           "content").mapInPandas(_unopened, "archive_id bigint, archive_name string, size bigint")
+
+
 def archive_members(archives: DataFrame) -> DataFrame:
     """One row per non-directory member of every archive, with its decompressed bytes.
 

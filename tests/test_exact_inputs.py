@@ -2,10 +2,11 @@
 import io
 import zipfile
 from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from quarterlake.operators import facts, report
+from quarterlake.operators import cleaning, consolidation, facts, report
 from quarterlake.sources import archives, listing
 from quarterlake.streaming import ledger_totals
 
@@ -57,6 +58,34 @@ def test_stray_quotes_and_damaged_members(spark):
     assert [(r.member_name, r.reason) for r in skipped] == [("2T2025.csv", "unreadable")]
 
 
+def test_folder_of_archives_and_those_that_cannot_be_opened(spark, scratch):
+    whole = _archive({"1T2025.csv": "REG_ANS;VL_SALDO_FINAL\r\n1;5\r\n"})
+    Path(f"{scratch}/2025").mkdir(parents=True)
+    for name, data in [("a.zip", whole), ("2025/b.ZIP", whole[:40]), ("2025/text.zip", b"no zip"), ("notes.txt", b"x")]:
+        Path(f"{scratch}/{name}").write_bytes(data)
+    fetched = archives.read_archive_folder(spark, scratch)
+    assert sorted(r.archive_name for r in fetched.collect()) == ["a.zip", "b.ZIP", "text.zip"]
+    assert [r.member_name for r in archives.archive_members(fetched).collect()] == ["1T2025.csv"]
+    assert sorted((r.archive_name, r.size) for r in archives.unreadable_archives(fetched).collect()) == [
+        ("b.ZIP", 40), ("text.zip", 6)]
+
+
+def test_totals_too_large_for_the_table_are_reported(spark):
+    claims = spark.createDataFrame(
+        [("1", "1T", 2025, Decimal("9e19")), ("2", "1T", 2025, Decimal("1e13")), ("3", "1T", 2025, Decimal("7.5"))],
+        "reg_ans string, trimestre string, ano int, valor decimal(28,6)")
+    registry = spark.createDataFrame(
+        [(i, str(i), "11222333000181", "A", "A", "m", "c", "SP", "2020-01-01") for i in (1, 2, 3)],
+        "src_row bigint, registro_operadora string, cnpj string, razao_social string, nome_fantasia string, "
+        "modalidade string, cidade string, uf string, data_registro_ans string")
+    totals = cleaning.quarterly_totals(claims)
+    assert [(r.reg_ans, r.valor_despesas) for r in consolidation.consolidate(totals, registry).collect()] == [
+        ("3", Decimal("7.50"))]
+    rejects = consolidation.consolidation_rejects(totals, registry).orderBy("reg_ans").collect()
+    assert [(r.reg_ans, r.valor_despesas, r.reason) for r in rejects] == [
+        ("1", None, "total too large"), ("2", Decimal("1e13"), "total too large")]
+
+
 def test_ledger_stream_takes_files_in_any_order(spark, data_dir, scratch):
     lines = spark.read.parquet(f"{data_dir}/sf0.001/ledger_lines.parquet")
     lines.repartition(6, "file_name", "line_no").write.parquet(f"{scratch}/in")

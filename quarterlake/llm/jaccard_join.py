@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from quarterlake.llm.components import smallest_reachable
+from quarterlake.llm.id_marks import possible_rows, rows_without
 from quarterlake.llm.words import NON_SPACE, hash_words, mix, window_hashes
 from quarterlake.session import new_run_dir
 
@@ -275,8 +276,12 @@ def near_duplicate_links(docs: DataFrame, width: int = 5, percent: int = 80, reg
               .join(pivots.where("doc_id = region").select("part", "region").distinct(), "part"))
     (pivots.select("region", "doc_id").union(others.select("region", "doc_id")).distinct()
      .write.parquet(f"{folder}/regions"))
-    regions = (spark.read.parquet(f"{folder}/regions").join(docs, "doc_id")
+    members = spark.read.parquet(f"{folder}/regions")
+    regions = (members.join(possible_rows(docs, members), "doc_id")
                .select(F.col("region").cast("string").alias("region"), "doc_id", "text"))
+    # Sizes are joined apart from the texts, which would be shuffled for them.
+    sized = members.join(docs.select("doc_id", F.octet_length("text").alias("bytes")), "doc_id").select(
+        F.col("region").cast("string").alias("region"), "bytes")
 
     def links(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc_id")
@@ -288,8 +293,7 @@ def near_duplicate_links(docs: DataFrame, width: int = 5, percent: int = 80, reg
     while True:
         # A cell about as large as its region is dense: its documents are all close to each other and stay together.
         depth += 1
-        (regions.groupBy("region").agg(F.sum(F.octet_length("text")).alias("bytes"))
-         .write.parquet(f"{folder}/sizes-{depth}"))
+        sized.groupBy("region").agg(F.sum("bytes").alias("bytes")).write.parquet(f"{folder}/sizes-{depth}")
         large = spark.read.parquet(f"{folder}/sizes-{depth}").where(F.col("bytes") > region_bytes)
         if depth > 1:
             before = spark.read.parquet(f"{folder}/sizes-{depth - 1}").select(F.col("region").alias("parent"), F.col("bytes").alias("all"))
@@ -301,6 +305,7 @@ def near_duplicate_links(docs: DataFrame, width: int = 5, percent: int = 80, reg
         if small is regions:
             break
         regions = _split_regions(regions.join(large, "region", "left_semi"), width, percent, 8, f"{folder}/cells-{depth}")
+        sized = regions.select("region", F.octet_length("text").alias("bytes"))
     near.write.parquet(f"{folder}/links")
     return sets.select("doc_id", "n_shingles"), spark.read.parquet(f"{folder}/links")
 
@@ -322,10 +327,12 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     Five-word n-grams, similarity of 0.8 or more. Rows without an id stay.
     """
     groups = near_duplicate_groups(docs)
-    copies = groups.where("component_id < doc_id").select("doc_id").distinct()
+    folder = new_run_dir(docs.sparkSession, "near_copies")
+    groups.where("component_id < doc_id").select("doc_id").distinct().write.parquet(folder)
+    copies = docs.sparkSession.read.parquet(folder)
     repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    kept = docs.join(copies, "doc_id", "left_anti")
+    kept = rows_without(docs, copies)
     if repeated.isEmpty():
-        return kept.select(docs.columns)
+        return kept
     once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)

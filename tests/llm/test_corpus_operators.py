@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 import plain
-from quarterlake.llm import (components, jaccard_join, license_rules, line_dedup, packing, page_text, personal_data,
+from quarterlake.llm import (components, id_marks, jaccard_join, license_rules, line_dedup, packing, page_text, personal_data,
                              phrase_index, quality_rules, url_rules, warc_archives)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, region string, line string"
@@ -102,6 +102,19 @@ def test_rows_without_id_and_repeated_rows_stay_or_go_once(spark):
     assert sorted(map(str, (r.doc_id for r in jaccard_join.one_of_each_group(df).collect()))) == ["3", "6", "None"]
 
 
+def test_rows_are_picked_by_id_exactly(spark):
+    docs = spark.createDataFrame([(i if i % 10 else None, f"t{i}", "clash") for i in range(3000)] + [(7, "t7", "clash")] * 2,
+                                 "doc_id long, text string, region string")
+    ids = spark.range(0, 3000, 7).select(F.col("id").alias("doc_id"))
+    some = [r.doc_id for r in id_marks.possible_rows(docs, ids).collect()]
+    assert {i for i in range(0, 3000, 7) if i % 10} <= set(some) and some.count(7) == 3 and len(some) < 600
+    left = id_marks.rows_without(docs, ids)
+    assert left.columns == docs.columns
+    expected = [f"t{i}" for i in range(3000) if i % 10 == 0 or i % 7]
+    assert sorted(r.text for r in left.collect()) == sorted(expected)
+    assert id_marks.rows_without(docs, ids.limit(0)).count() == 3002 and id_marks.possible_rows(docs, ids.limit(0)).count() == 0
+
+
 def test_chain_of_links_is_one_component(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(100)] + [(500, 501), (7, 7)], "a long, b long")
     got = {r.node: r.component for r in components.smallest_reachable(chain).collect()}

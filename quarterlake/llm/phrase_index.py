@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from quarterlake.llm.id_marks import rows_without
 from quarterlake.llm.words import ALPHANUMERIC, hash_words
 from quarterlake.session import new_run_dir
 
@@ -198,5 +199,6 @@ def find_test_passages(docs: DataFrame, items: DataFrame, width: int = 13) -> Da
 
 def without_test_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Documents that are not contaminated; rows without an id cannot be named and stay."""
-    bad = find_test_passages(docs, items).where(is_contaminated()).select("doc_id").distinct()
-    return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+    folder = new_run_dir(docs.sparkSession, "contaminated")
+    find_test_passages(docs, items).where(is_contaminated()).select("doc_id").distinct().write.parquet(folder)
+    return rows_without(docs, docs.sparkSession.read.parquet(folder))

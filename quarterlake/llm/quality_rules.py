@@ -23,8 +23,6 @@ def _split_words(text: Column) -> Column:
     return F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
 
 
-
-
 def measure(docs: DataFrame, window: int = 8) -> DataFrame:
     """``docs`` with counts over the whole text; a null text counts as one without words.
 
@@ -110,8 +108,11 @@ def judge(docs: DataFrame) -> DataFrame:
     # The measures are written once: the sketches and the verdict read them, not the texts.
     counts.write.parquet(folder)
     measured = docs.sparkSession.read.parquet(folder)
-    limits = thresholds(measured.where("not base_failed")).select(
-        F.struct("lang", "source").alias("_group"), *[f"{x}_limit" for x in NOISE])
+    # Written, the limits have a known size: while they are small, Spark joins them without shuffling texts.
+    limits_folder = new_run_dir(docs.sparkSession, "quality_limits")
+    thresholds(measured.where("not base_failed")).select(
+        F.struct("lang", "source").alias("_group"), *[f"{x}_limit" for x in NOISE]).write.parquet(limits_folder)
+    limits = docs.sparkSession.read.parquet(limits_folder)
     judged = measured.withColumn("_group", F.struct("lang", "source")).join(
         limits.withColumnRenamed("_group", "_limits_of"), F.col("_group").eqNullSafe(F.col("_limits_of")), "left")
     usual = reduce(Column.__and__, [F.coalesce(F.col(x) <= F.col(f"{x}_limit"), F.lit(True)) for x in NOISE])

@@ -79,9 +79,11 @@ def store_expense_facts(spark: SparkSession, initial: DataFrame, new_facts: Data
     with their reason. Only the periods the load touches are written, one folder
     per period; the version's manifest points every other period at the folder of
     the version that last wrote it. A failed load publishes nothing, so readers
-    keep the previous version and a rerun starts from it.
+    keep the previous version and a rerun starts from it. A load also fails when
+    another one was published while it ran, since it would hide that one's facts.
     """
     ensure_checkpoint_dir(spark)
+    base = outputs.latest_run(spark, table)
     previous = _manifest(spark, table)
     current = read_facts(spark, table) if previous is not None else initial
     run_id = outputs.new_run_id()
@@ -110,6 +112,8 @@ def store_expense_facts(spark: SparkSession, initial: DataFrame, new_facts: Data
             entries.setdefault((r.ano, r.trimestre), r.path)
     manifest = spark.createDataFrame([(a, t, p) for (a, t), p in entries.items()], MANIFEST_SCHEMA)
     manifest.coalesce(1).write.json(f"{folder}/_manifest")
+    if outputs.latest_run(spark, table) != base:
+        raise RuntimeError(f"a newer version of {table} was published during this load; run it again")
     outputs.publish(spark, table, run_id)
     return folder
 

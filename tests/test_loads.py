@@ -4,6 +4,8 @@ import datetime as dt
 from decimal import Decimal
 from pathlib import Path
 
+import pytest
+
 from quarterlake.operators import facts, loads
 from quarterlake.operators.identity import identity_groups
 from quarterlake.plans import table_loads
@@ -76,6 +78,20 @@ def test_loads_write_only_touched_periods(spark, scratch):
     assert sorted(r.id for r in only.collect()) == [6, 7]
 
 
+def test_a_load_does_not_hide_one_published_meanwhile(spark, scratch, monkeypatch):
+    validate, published = loads.validate_new_facts, []
+
+    def overtaken(*args):
+        monkeypatch.setattr(loads, "validate_new_facts", validate)
+        published.append(table_loads.store_expense_facts(spark, _stored(spark), _new(spark), _cnpjs(spark), scratch))
+        return validate(*args)
+
+    monkeypatch.setattr(loads, "validate_new_facts", overtaken)
+    with pytest.raises(RuntimeError, match="newer version"):
+        table_loads.store_expense_facts(spark, _stored(spark), _new(spark), _cnpjs(spark), scratch)
+    assert [outputs.latest_run(spark, scratch)] == published
+
+
 def test_stamp_rows_dense_in_load_order(spark):
     rows = [(f"k{i}", f"{i:014d}", "N", ["1T", "2T", None][i % 3], 2024 + i % 2, Decimal(i)) for i in range(50)]
     df = spark.createDataFrame(rows, "reg_ans string, cnpj string, razao_social string, trimestre string, "

@@ -146,6 +146,17 @@ def test_quality_counts_and_adaptive_verdicts(spark, docs, rows, nothing):
     assert [r.doc_id for r in verdicts.where("not kept").collect()] == [999]
 
 
+def test_quality_limits_follow_clean_prose_in_a_noisy_source(spark):
+    # Made-up texts: 200 of prose, 90 full of symbols, one of long words only and one of short ones.
+    r = random.Random(2)
+    words = ["".join(r.choice("abcdefghij") for _ in range(r.randint(2, 9))) for _ in range(2000)]
+    prose = lambda some: " ".join(r.choice(some) + r.choice(["", "", "", "", "\n"]) for _ in range(200))
+    texts = [prose(words) for _ in range(200)] + [prose([w + "##" for w in words]) for _ in range(90)]
+    texts += [prose([w for w in words if len(w) > 7]), prose([w for w in words if len(w) < 5])]
+    df = spark.createDataFrame([(i, t, "en", "hot") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in quality_rules.judge(df).where("kept").collect()} == set(range(200))
+
+
 def test_archives_return_every_page(spark, scratch):
     html = "<p>" + "x" * 200
     pages = spark.createDataFrame([(2, "http://a/", html), (1, "http://b/\r\nX: y", html), (3, None, None), (4, "u", "short"), (5, "u", "short"),

@@ -9,6 +9,9 @@
    By the triangle inequality, a partner of a document can be at most twice the allowed
    distance further from the document's pivot than from its own: documents inside that
    window are replicated to the cell. This recurs until regions are small.
+   Documents within the allowed distance of a pivot are linked to it at once. Where that
+   connects nearly all, or cells are no smaller than their region, as in a large group of
+   near copies, only those not yet connected are compared with the region, block by block.
 4. Within a region only pairs with similar distances to the pivot are compared, exactly.
    Links that cannot connect anything new are left out.
 """
@@ -217,35 +220,77 @@ def region_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[
     return links
 
 
-def _split_regions(regions: DataFrame, width: int, percent: int, pivots: int, folder: str) -> DataFrame:
-    """Voronoi cells, with their windows, of regions (region, doc_id, text)."""
+def _connected_pivots(pivots: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which pivots belong to the largest group that links among them connect."""
+    linked = np.array([[_is_linked(len(np.intersect1d(p, q, assume_unique=True)), len(p), len(q), percent) for q in pivots] for p in pivots])
+    for _ in pivots:
+        linked = linked @ linked
+    return linked[np.argmax(linked.sum(axis=1))]
+
+
+def _is_linked(shared: int, one: int, other: int, percent: int) -> bool:
+    return 100 * shared >= percent * (one + other - shared)
+
+
+def _split_regions(regions: DataFrame, width: int, percent: int, pivots: int, region_bytes: int,
+                   folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(links to pivots, cells, blocks) of regions (region, doc_id, text).
+
+    Cells are Voronoi cells with their windows, and may be split again. Blocks are of about
+    ``region_bytes`` at most: each holds some documents that pivots did not connect and a part
+    of their region, and every such pair meets in one.
+    """
     spark = regions.sparkSession
-    ranked = regions.groupBy("region").agg(F.min_by(F.struct("doc_id", "text"), F.xxhash64("doc_id")).alias("p0"),
-                                           *[F.min_by(F.struct("doc_id", "text"), F.xxhash64(F.lit(k), "doc_id")).alias(f"p{k}")
-                                             for k in range(1, pivots)])
-    chosen = ranked.select("region", F.array(*[F.col(f"p{k}.text") for k in range(pivots)]).alias("pivots"))
+    ranked = regions.groupBy("region").agg(*[F.min_by(F.struct("doc_id", "text"), F.xxhash64(F.lit(k), "doc_id")).alias(f"p{k}")
+                                             for k in range(pivots)])
+    chosen = ranked.select("region", F.array(*[F.col(f"p{k}.text") for k in range(pivots)]).alias("pivots"),
+                           F.array(*[F.col(f"p{k}.doc_id") for k in range(pivots)]).alias("pivot_ids"))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, list[np.ndarray]] = {}
+        known: dict[str, tuple[list[np.ndarray], np.ndarray]] = {}
         for batch in batches:
-            regions_, ids, cells = [], [], []
-            keys, texts = batch.column(0), batch.column(3)
+            links, cells, waiting = [], [], []
+            keys, texts, pivot_ids = batch.column(0), batch.column(3), batch.column(4)
             for row, own in enumerate(shingle_sets(batch.column(2), width)):
                 key = keys[row].as_py()
                 if key not in known:
-                    known = {key: list(shingle_sets(texts[row].values, width))}
-                distances = np.array([1 - (k := len(np.intersect1d(own, p, assume_unique=True))) / (len(own) + len(p) - k)
-                                      for p in known[key]])
-                for cell in np.flatnonzero(distances <= distances.min() + 2 * (1 - percent / 100) + 1e-9):
-                    regions_.append(f"{key}/{cell}")
-                    ids.append(row)
-            rows = pa.array(ids, pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(regions_, pa.string()), batch.column(1).take(rows),
-                                              batch.column(2).take(rows)], ["region", "doc_id", "text"])
-
-    cells = regions.join(chosen, "region").select("region", "doc_id", "text", "pivots")
-    cells.mapInArrow(assign, "region string, doc_id long, text string").write.parquet(folder)
-    return spark.read.parquet(folder)
+                    sets = list(shingle_sets(texts[row].values, width))
+                    known = {key: (sets, _connected_pivots(sets, percent))}
+                sets, connected = known[key]
+                shared = [len(np.intersect1d(own, p, assume_unique=True)) for p in sets]
+                linked = np.array([_is_linked(k, len(own), len(p), percent) for k, p in zip(shared, sets)])
+                distances = np.array([1 - k / (len(own) + len(p) - k) for k, p in zip(shared, sets)])
+                ids = pivot_ids[row].as_py()
+                links.append([ids[k] for k in np.flatnonzero(linked)])
+                cells.append(np.flatnonzero(distances <= distances.min() + 2 * (1 - percent / 100) + 1e-9).tolist())
+                waiting.append(not (linked & connected).any())
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:3], pa.array(links, pa.list_(pa.int64())), pa.array(cells, pa.list_(pa.int32())), pa.array(waiting, pa.bool_())],
+                ["region", "doc_id", "text", "links", "cells", "waiting"])
+
+    (regions.join(chosen, "region").select("region", "doc_id", "text", "pivots", "pivot_ids")
+     .mapInArrow(assign, "region string, doc_id long, text string, links array<long>, cells array<int>, waiting boolean")
+     .write.parquet(f"{folder}/assigned"))
+    assigned = spark.read.parquet(f"{folder}/assigned")
+    size = F.octet_length("text")
+    in_cell = [F.sum(F.when(F.array_contains("cells", k), size)) for k in range(pivots)]
+    sums = assigned.groupBy("region").agg(F.sum(size).alias("all"), F.coalesce(F.sum(F.when(F.col("waiting"), size)), F.lit(0)).alias("open"),
+                                          F.greatest(*in_cell).alias("largest"))
+    half = region_bytes / 2
+    # One row for each large region.
+    sums.select("region", ((F.col("open") <= half) | (F.col("largest") >= 0.9 * F.col("all"))).alias("dense"),
+                F.ceil(F.col("open") / half).alias("n_open"), F.ceil(F.col("all") / half).alias("n_all")).write.parquet(f"{folder}/sums")
+    told = assigned.join(F.broadcast(spark.read.parquet(f"{folder}/sums")), "region")
+    cells = told.where("not dense").select(F.explode("cells").alias("cell"), "region", "doc_id", "text").select(
+        F.concat_ws("/", "region", "cell").alias("region"), "doc_id", "text")
+    own = lambda n, seed: F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.col(n))
+    numbers = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+    name = lambda i, j: F.concat_ws("/", "region", F.concat(F.lit("b"), i.cast("string")), j.cast("string"))
+    met = F.transform(numbers("n_open"), lambda i: name(i, own("n_all", 1)))
+    meets = F.when(F.col("waiting"), F.transform(numbers("n_all"), lambda j: name(own("n_open", 2), j))).otherwise(F.array().cast("array<string>"))
+    blocks = told.where("dense and n_open > 0").select(F.explode(F.array_union(met, meets)).alias("block"), "doc_id", "text")
+    links = assigned.select(F.explode("links").alias("a"), F.col("doc_id").alias("b")).where("a <> b")
+    return links, cells, blocks.withColumnRenamed("block", "region")
 
 
 def near_duplicate_links(docs: DataFrame, width: int = 5, percent: int = 80, region_bytes: int = REGION_BYTES) -> tuple[DataFrame, DataFrame]:
@@ -291,20 +336,16 @@ def near_duplicate_links(docs: DataFrame, width: int = 5, percent: int = 80, reg
 
     near, depth = copies, 0
     while True:
-        # A cell about as large as its region is dense: its documents are all close to each other and stay together.
         depth += 1
         sized.groupBy("region").agg(F.sum("bytes").alias("bytes")).write.parquet(f"{folder}/sizes-{depth}")
-        large = spark.read.parquet(f"{folder}/sizes-{depth}").where(F.col("bytes") > region_bytes)
-        if depth > 1:
-            before = spark.read.parquet(f"{folder}/sizes-{depth - 1}").select(F.col("region").alias("parent"), F.col("bytes").alias("all"))
-            parent = F.regexp_replace("region", "/[0-9]+$", "")
-            large = large.join(before, parent == F.col("parent")).where("bytes < 0.9 * all")
-        large = large.select("region")
+        large = spark.read.parquet(f"{folder}/sizes-{depth}").where(F.col("bytes") > region_bytes).select("region")
         small = regions if large.isEmpty() else regions.join(large, "region", "left_anti")
         near = near.union(small.groupBy("region").applyInArrow(links, "a long, b long"))
         if small is regions:
             break
-        regions = _split_regions(regions.join(large, "region", "left_semi"), width, percent, 8, f"{folder}/cells-{depth}")
+        to_pivots, regions, blocks = _split_regions(regions.join(large, "region", "left_semi"), width, percent, 8, region_bytes,
+                                                    f"{folder}/split-{depth}")
+        near = near.union(to_pivots).union(blocks.groupBy("region").applyInArrow(links, "a long, b long"))
         sized = regions.select("region", F.octet_length("text").alias("bytes"))
     near.write.parquet(f"{folder}/links")
     return sets.select("doc_id", "n_shingles"), spark.read.parquet(f"{folder}/links")

@@ -96,6 +96,28 @@ def test_split_regions_lose_no_link(docs, rows):
     assert {i: found.get(i, i) for i, _ in rows} == plain.components(rows, 3, 70)
 
 
+def test_large_group_of_near_copies_is_spread_over_tasks(spark, scratch, monkeypatch):
+    r, join = random.Random(4), jaccard_join.region_links
+    rows = []
+    for i in range(200):
+        words = [f"w{k}" for k in range(100)]
+        for k in range(r.choice([0, 1, 1, 2, 2, 3, 4, 6])):
+            words[r.randrange(100)] = f"x{i}x{k}"
+        rows.append((i, " ".join(words)))
+
+    def recorded(ids, sets, percent):
+        with open(f"{scratch}/{ids[0]}-{len(ids)}", "w"):
+            return join(ids, sets, percent)
+
+    monkeypatch.setattr(jaccard_join, "region_links", recorded)
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    _, links = jaccard_join.near_duplicate_links(df, 3, 80, region_bytes=20_000)
+    found = {x.node: x.component for x in components.smallest_reachable(links).collect()}
+    assert {i: found.get(i, i) for i, _ in rows} == plain.components(rows, 3, 80)
+    # A text has about 400 bytes.
+    assert max(int(f.split("-")[1]) for f in os.listdir(scratch)) < 100
+
+
 def test_rows_without_id_and_repeated_rows_stay_or_go_once(spark):
     text = " ".join(f"w{i}" for i in range(40))
     df = spark.createDataFrame([(None, text), (3, text), (3, text), (5, text), (6, None), (6, None)], "doc_id long, text string")

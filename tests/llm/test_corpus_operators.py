@@ -260,3 +260,67 @@ def test_licenses_by_ordered_rules(spark, nothing):
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {r.doc_id: r.licenses for r in license_rules.find_licenses(df).collect()} == {0: ["MIT"], 1: ["Apache-2.0"], 2: [], 3: [], 4: ["GPL-3.0"]}
     assert license_rules.find_licenses(nothing).count() == 0
+
+
+GNU = """ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU {} as published by
+ * the Free Software Foundation; either version {} of the License, or
+ * (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY. See the GNU {} for more details.
+ */"""
+AS_IS = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY WARRANTIES ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER BE LIABLE."""
+BSD = """Copyright (c) 2020, A. Author
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+{} Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+{} Redistributions in binary form must reproduce the above copyright notice.
+"""
+NOTICES = [
+    ("/*\n" + GNU.format("General Public License", "2", "General Public License"), ["GPL-2.0-or-later"]),
+    ("/*\n" + GNU.format("General Public License", "3", "General Public License"), ["GPL-3.0-or-later"]),
+    ("/*\n" + GNU.format("Lesser General Public License", "2.1", "Lesser General Public License"), ["LGPL-2.x"]),
+    ("/*\n" + GNU.format("Affero General Public License", "3", "Affero General Public License"), ["AGPL-3.0"]),
+    ("""/*
+ * Copyright (c) 2020 A. Author
+ *
+ * Permission is hereby granted, free of charge, to any person obtaining a copy
+ * of this software and associated documentation files (the "Software"), to deal
+ * in the Software without restriction, subject to the following conditions:
+ *
+ * The above copyright notice and this permission notice shall be included in all
+ * copies or substantial portions of the Software.
+ *
+ * THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND. IN NO EVENT SHALL
+ * THE AUTHORS BE LIABLE FOR ANY CLAIM.
+ */""", ["MIT"]),
+    ("""# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+#
+# Unless required by applicable law or agreed to in writing, software
+# distributed under the License is distributed on an "AS IS" BASIS.""", ["Apache-2.0"]),
+    ("""// This Source Code Form is subject to the terms of the Mozilla Public
+// License, v. 2.0. If a copy of the MPL was not distributed with this
+// file, You can obtain one at http://mozilla.org/MPL/2.0/.""", ["MPL-2.0"]),
+    ("""Copyright 2020 A. Author
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted.""", ["ISC"]),
+    (BSD.format("1.", "2.") + AS_IS, ["BSD-2-Clause"]),
+    (BSD.format("*", "*") + """* Neither the name of the copyright holder nor the names of its
+  contributors may be used to endorse products. """ + AS_IS, ["BSD-3-Clause"]),
+    ("// SPDX-License-Identifier: Apache-2.0\nint x;", ["Apache-2.0"]),
+    ("/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note OR MIT) */", ["GPL-2.0-only", "MIT"]),
+]
+
+
+def test_standard_license_notices(spark):
+    df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(NOTICES)], "doc_id long, text string")
+    got = {r.doc_id: r.licenses for r in license_rules.find_licenses(df).collect()}
+    assert got == {i: names for i, (_, names) in enumerate(NOTICES)}

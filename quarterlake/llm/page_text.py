@@ -134,25 +134,20 @@ def repeated_tokens(streams: list[np.ndarray], least_run: int, least_pages: int,
 def unique_text(pages: list[list[str]], articles: list[bool], least_run: int = 4) -> list[str]:
     """Texts of a group of pages of one host without what they repeat.
 
-    Outside of articles a run goes that a tenth of the pages share, three at least; inside
-    them only whole blocks that most pages have, since articles may quote each other.
+    Outside of articles a run goes that a tenth of the pages share, three at least. Articles
+    stay whole: what several hold is their text too, as in copies with a changed date.
     """
     numbers: dict[str, int] = {}
     streams = [np.array([numbers.setdefault(w, len(numbers)) for b in blocks for w in b.split(" ")], np.int64) for blocks in pages]
     lengths = [[b.count(" ") + 1 for b in blocks] for blocks in pages]
-    loose = repeated_tokens(streams, least_run, max(3, len(pages) // 10), lengths)
-    strict = repeated_tokens(streams, least_run, max(5, len(pages) // 2 + 1), lengths)
+    repeated = repeated_tokens(streams, least_run, max(3, len(pages) // 10), lengths)
     out = []
-    for blocks, is_article, few, most in zip(pages, articles, loose, strict):
+    for blocks, is_article, covered in zip(pages, articles, repeated):
         kept, at = [], 0
         for block in blocks:
             words = block.split(" ")
-            covered = (most if is_article else few)[at:at + len(words)]
+            kept += [block] if is_article else [w for w, c in zip(words, covered[at:at + len(words)]) if not c]
             at += len(words)
-            if not covered.any() or is_article and not covered.all():
-                kept.append(block)
-            elif not is_article:
-                kept += [w for w, c in zip(words, covered) if not c]
         out.append(" ".join(kept))
     return out
 

@@ -240,6 +240,12 @@ def test_page_text_without_boilerplate(spark):
     assert got == {1: "Head & shoulders A bold word next", 2: "", **{i: f"story {i} has words{i} of its own" for i in range(10, 16)}}
 
 
+def test_articles_keep_what_near_copies_share():
+    shared = ["A paragraph that all copies of the article hold", "And one more of the same kind"]
+    pages = [[*shared, f"Changed on day {i}"] for i in range(6)] + [[f"Other story number {i} of this host"] for i in range(3)]
+    assert page_text.unique_text(pages, [True] * 9) == [" ".join(p) for p in pages]
+
+
 def test_repeated_tokens_equal_a_plain_search():
     r = random.Random(3)
     streams = [np.array([r.randrange(4) for _ in range(r.randint(0, 30))], np.int64) for _ in range(8)]

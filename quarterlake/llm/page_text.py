@@ -134,8 +134,8 @@ def repeated_tokens(streams: list[np.ndarray], least_run: int, least_pages: int,
 def unique_text(pages: list[list[str]], articles: list[bool], least_run: int = 4) -> list[str]:
     """Texts of a group of pages of one host without what they repeat.
 
-    Outside of articles a run goes that a tenth of the pages share, three at least. Articles
-    stay whole: what several hold is their text too, as in copies with a changed date.
+    Outside of articles a block goes if all of it lies in runs that a tenth of the pages share,
+    three at least; sentences are never cut. Articles stay whole: what several hold is their text too, as in copies with a changed date.
     """
     numbers: dict[str, int] = {}
     streams = [np.array([numbers.setdefault(w, len(numbers)) for b in blocks for w in b.split(" ")], np.int64) for blocks in pages]
@@ -145,9 +145,10 @@ def unique_text(pages: list[list[str]], articles: list[bool], least_run: int = 4
     for blocks, is_article, covered in zip(pages, articles, repeated):
         kept, at = [], 0
         for block in blocks:
-            words = block.split(" ")
-            kept += [block] if is_article else [w for w, c in zip(words, covered[at:at + len(words)]) if not c]
-            at += len(words)
+            end = at + block.count(" ") + 1
+            if is_article or not covered[at:end].all():
+                kept.append(block)
+            at = end
         out.append(" ".join(kept))
     return out
 

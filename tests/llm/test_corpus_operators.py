@@ -246,6 +246,11 @@ def test_articles_keep_what_near_copies_share():
     assert page_text.unique_text(pages, [True] * 9) == [" ".join(p) for p in pages]
 
 
+def test_common_phrases_stay_in_sentences():
+    pages = [["Read all about it here today", f"Story{i} says that at the end of the day it rained{i}"] for i in range(5)]
+    assert page_text.unique_text(pages, [False] * 5) == [p[1] for p in pages]
+
+
 def test_repeated_tokens_equal_a_plain_search():
     r = random.Random(3)
     streams = [np.array([r.randrange(4) for _ in range(r.randint(0, 30))], np.int64) for _ in range(8)]

@@ -29,10 +29,11 @@ STRICT = {
 _MARKS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
+_DOT = r"(?:\.|\x20?[\[(]dot[\])]\x20?|\x20dot\x20)"
 #: Looser forms that may be personal data too.
 LOOSE = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}(?:@|\x20?[\[(]at[\])]\x20?|\x20at\x20)[A-Za-z0-9-]{1,63}"
-             r"(?:\.|\x20?[\[(]dot[\])]\x20?|\x20dot\x20)[A-Za-z]{2,24}(?![A-Za-z0-9-])",
+    "email": r"(?i)(?<![A-Z0-9._%+-])[A-Z0-9._%+-]{1,64}(?:@|\x20?[\[(]at[\])]\x20?|\x20at\x20)[A-Z0-9-]{1,63}"
+             rf"(?:{_DOT}[A-Z0-9-]{{1,63}}){{0,8}}{_DOT}[A-Z]{{2,24}}(?![A-Z0-9-])",
     "ip": r"(?<![0-9A-Fa-f:])(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}(?![0-9A-Fa-f:])",
     "phone": r"(?<![0-9A-Za-z.(-])\(?[0-9]{2,4}\)?(?:[\x20./-]{1,2}[0-9]{2,4}){2,4}(?![0-9A-Za-z-])",
 }
@@ -62,9 +63,9 @@ def running_sums(values: Column, block: int = 256) -> Column:
 def add_matches(df: DataFrame, name: str, pattern: str, mark: str = "") -> DataFrame:
     """Adds ``name``: begin, end (code points) and text of every match of ``pattern`` in ``_text``.
 
-    The pieces between matches give the places. Texts without ``mark`` are not searched.
+    The pieces between matches give the places. Texts without ``mark``, in either case, are not searched.
     """
-    there = F.contains("_text", F.lit(mark)) if mark else F.rlike("_text", F.lit("[0-9]"))
+    there = F.contains("_text", F.lit(mark)) if mark and not mark.isalpha() else F.rlike("_text", F.lit(f"(?i){mark}" if mark else "[0-9]"))
     found = df.withColumns({"_found": F.when(there, F.regexp_extract_all("_text", F.lit(pattern), F.lit(0)))})
     found = found.withColumn("_gaps", F.when(F.size("_found") > 0, F.split("_text", pattern, -1)))
     length = lambda x: F.char_length(x).cast("bigint")
@@ -119,7 +120,7 @@ def _candidates(df: DataFrame) -> DataFrame:
                                  F.least(x["begin"], F.lit(40)).cast("int"))
             strict = F.exists(f"_{kind}", lambda s: (s["begin"] <= x["begin"]) & (x["end"] <= s["end"]))
             says = lambda yes, otherwise=0: F.when(yes, F.lit(1)).otherwise(F.lit(otherwise))
-            shape = {"phone": F.rlike(x["text"], F.lit(_PHONE_SHAPE)), "email": ~F.contains(x["text"], F.lit(" at "))}.get(kind, F.lit(True))
+            shape = {"phone": F.rlike(x["text"], F.lit(_PHONE_SHAPE)), "email": ~F.rlike(x["text"], F.lit("(?i) at "))}.get(kind, F.lit(True))
             known = {"email": F.rlike(x["text"], F.lit(_MAIL_DOMAINS))}.get(kind, F.lit(False))
             return F.struct(F.lit(kind).alias("kind"), x["begin"].alias("begin"), x["end"].alias("end"),
                             says(strict).alias("strict"), says(shape, -1).alias("shape"), says(known).alias("gazetteer"),

@@ -217,6 +217,15 @@ def test_personal_data_spans(spark, nothing):
     assert personal_data.find_personal_data(nothing).count() == 0
 
 
+def test_spelt_out_addresses_are_candidates_as_a_whole(spark):
+    # Made-up addresses.
+    texts = ["Write to jane [at] mail.example.co.uk.", "JOE [AT] EXAMPLE [DOT] ORG, or call", "ann at mail dot example dot com now", "Is that bo@x.example.com. Then"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = personal_data._candidates(personal_data.strict_spans(df)).select("doc_id", "candidates").collect()
+    assert {r.doc_id: [texts[r.doc_id][c.begin:c.end] for c in r.candidates] for r in found} == {
+        0: ["jane [at] mail.example.co.uk"], 1: ["JOE [AT] EXAMPLE [DOT] ORG"], 2: ["ann at mail dot example dot com"], 3: ["bo@x.example.com"]}
+
+
 def test_running_sums_of_long_arrays(spark):
     df = spark.range(3).select((F.col("id") * 400).cast("int").alias("n")).select(
         F.when(F.col("n") > 0, F.sequence(F.lit(1), "n")).otherwise(F.array().cast("array<int>")).cast("array<bigint>").alias("x"))

@@ -282,6 +282,7 @@ def test_licenses_by_ordered_rules(spark, nothing):
     assert license_rules.find_licenses(nothing).count() == 0
 
 
+# Standard notices, shortened, with made-up authors.
 GNU = """ * This program is free software; you can redistribute it and/or modify
  * it under the terms of the GNU {} as published by
  * the Free Software Foundation; either version {} of the License, or

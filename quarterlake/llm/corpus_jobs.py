@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quarterlake.llm import (jaccard_join, license_rules, line_dedup, packing, page_text, personal_data, phrase_index,
-                             quality_rules, url_rules, warc_archives)
+                             phrase_mining, quality_rules, url_rules, warc_archives)
 from quarterlake.llm.url_rules import HostRule
 from quarterlake.sources.tables import read_table
 
@@ -84,3 +84,8 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page and its length."""
     return page_text.extract_text(read_table(spark, root, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrase_mining.collocations(read_table(spark, root, "documents"))

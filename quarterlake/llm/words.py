@@ -41,6 +41,8 @@ class Words(NamedTuple):
     first_row: int
     bounds: np.ndarray  # row i has the words bounds[i] .. bounds[i + 1] - 1
     hashes: np.ndarray
+    starts: np.ndarray  # where each word lies in the column's bytes
+    ends: np.ndarray
 
 
 _powers = np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)
@@ -73,11 +75,12 @@ def hash_words(column: pa.Array, word_bytes: np.ndarray, block_bytes: int = 1 <<
     while row < len(column):
         last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + block_bytes, "right")) - 1)
         edges = offsets[row:last + 1] - offsets[row]
-        yield Words(row, *_block(data[offsets[row]:offsets[last]], edges, word_bytes))
+        bounds, hashes, starts, ends = _block(data[offsets[row]:offsets[last]], edges, word_bytes)
+        yield Words(row, bounds, hashes, starts + offsets[row], ends + offsets[row])
         row = last
 
 
-def _block(text: np.ndarray, edges: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _block(text: np.ndarray, edges: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, ...]:
     n = len(text)
     inside = np.zeros(n + 2, dtype=bool)
     inside[1:-1] = word_bytes[text]
@@ -89,7 +92,7 @@ def _block(text: np.ndarray, edges: np.ndarray, word_bytes: np.ndarray) -> tuple
     sums = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(_CODES[text] * powers[:n], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * inverses[starts])
-    return np.searchsorted(starts, edges), hashes
+    return np.searchsorted(starts, edges), hashes, starts, ends
 
 
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:

@@ -45,6 +45,7 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[tup
         if size >= shard_bytes:
             yield from by_language()
             held, size = [], 0
+            pa.default_memory_pool().release_unused()
     if size:
         yield from by_language()
 
@@ -56,10 +57,19 @@ class _Text:
         offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
         data = texts.buffers()[2]
         data = np.frombuffer(data, dtype=np.uint8) if data else np.zeros(0, dtype=np.uint8)
-        blocks = list(hash_words(texts, WORD_BYTES))
-        self.hashes, self.starts, self.ends = (np.concatenate([b[i] for b in blocks]) for i in (2, 3, 4))
-        cuts = np.union1d(np.flatnonzero(PHRASE_END[data]), offsets)
-        self.piece = np.searchsorted(cuts, self.starts, "right")
+        hashes, starts, sizes, pieces, last = [], [], [], [], 0
+        for block in hash_words(texts, WORD_BYTES):
+            rows = offsets[block.first_row:block.first_row + len(block.bounds)]
+            cut = PHRASE_END[data[rows[0]:rows[-1]]]
+            begins = rows[:-1] - rows[0]
+            cut[begins[begins < len(cut)]] = True
+            piece = np.cumsum(cut, dtype=np.int32) + np.int32(last)
+            last = piece[-1] if len(piece) else last
+            hashes.append(block.hashes)
+            starts.append(block.starts)
+            sizes.append((block.ends - block.starts).astype(np.int32))
+            pieces.append(piece[block.starts - rows[0]])
+        self.hashes, self.starts, self.sizes, self.piece = (np.concatenate(x) for x in (hashes, starts, sizes, pieces))
         self.data = texts.buffers()[2]
 
     def phrases(self, wanted: Callable[[np.ndarray], np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -82,8 +92,8 @@ class _Text:
     def spell(self, first: np.ndarray, length: int) -> pa.StringArray:
         """The phrases with these first words, A-Z in lower case, words joined by one space."""
         def words(number: np.ndarray) -> pa.StringArray:
-            sizes = self.ends[number] - self.starts[number]
-            ends = np.cumsum(sizes)
+            sizes = self.sizes[number]
+            ends = np.cumsum(sizes, dtype=np.int64)
             picked = np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(self.starts[number] - ends + sizes, sizes)
             letters = np.frombuffer(self.data, dtype=np.uint8)[picked] if len(picked) else np.zeros(0, dtype=np.uint8)
             letters = letters + np.where((letters >= 65) & (letters <= 90), 32, 0).astype(np.uint8)

@@ -4,6 +4,10 @@ Frequent phrases are found by partitioning. The texts are mined in shards, each
 and completely, with the support lowered in proportion to the shard: a phrase that is
 frequent in all texts together is frequent in at least one shard. The phrases found
 anywhere are then counted exactly in all texts.
+
+The more shards there are, the lower their support, until every phrase of a shard passes.
+So that the work stays in proportion to the input, words and pairs of words are counted
+in all texts first, and shards are mined only where every pair is frequent.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from quarterlake.llm.words import hash_words, mix
@@ -28,7 +33,7 @@ WORD_BYTES[[0x20, 0x09]] = False
 # Phrases to be counted are marked in a bitmap of fixed size (16 MB), however many there are.
 # Marks that collide only add phrases to be counted.
 _BITS = 1 << 27
-_SHARD_BYTES = 32 << 20
+_SHARD_BYTES = 16 << 20
 
 
 def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[tuple[str, pa.LargeStringArray]]:
@@ -72,15 +77,16 @@ class _Text:
         self.hashes, self.starts, self.sizes, self.piece = (np.concatenate(x) for x in (hashes, starts, sizes, pieces))
         self.data = texts.buffers()[2]
 
-    def phrases(self, wanted: Callable[[np.ndarray], np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """(length, first words, hashes) of phrases of 1, 2, ... words that pass ``wanted``.
+    def phrases(self, wanted: Callable[[int, np.ndarray], np.ndarray], longest: int = LONGEST
+                ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """(length, first words, hashes) of phrases of 1, 2, ... words that pass ``wanted(length, hashes)``.
 
         ``wanted`` must pass every frequent phrase. A phrase is looked at only if the two
         phrases that lack its last and its first word have passed.
         """
         at, hashes = np.arange(len(self.hashes)), self.hashes
-        for length in range(1, LONGEST + 1):
-            passed = wanted(hashes)
+        for length in range(1, longest + 1):
+            passed = wanted(length, hashes)
             at, hashes = at[passed], hashes[passed]
             yield length, at, hashes
             # Both the phrase that starts here and the one that starts a word later have passed.
@@ -103,37 +109,48 @@ class _Text:
         return pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())).cast(pa.string())
 
 
-def _word_counts(texts: DataFrame) -> dict[str, int]:
-    """Words per language."""
+def _marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    place = hashes >> np.uint64(64 - 27)
+    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def _hashed_counts(texts: DataFrame, length: int, bits: Broadcast | None, shard_bytes: int) -> DataFrame:
+    """``lang``, ``hash`` and ``f`` of all phrases of 1 or 2 words; of pairs, only those of marked words."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, column in _shards(batches, 1 << 20):
-            n = sum(len(block.hashes) for block in hash_words(column, WORD_BYTES))
-            yield pa.RecordBatch.from_pylist([{"lang": lang, "n": n}])
-    counted = texts.mapInArrow(count, "lang string, n long").groupBy("lang").agg(F.sum("n").alias("n"))
-    return {r.lang: r.n for r in counted.collect()}
+        def wanted(size: int, hashes: np.ndarray) -> np.ndarray:
+            return _marked(bits.value, hashes) if size < length else np.ones(len(hashes), dtype=bool)
+        for lang, column in _shards(batches, shard_bytes):
+            for size, _, hashes in _Text(column).phrases(wanted, length):
+                if size == length:
+                    found, times = np.unique(hashes, return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()),
+                                                      pa.array(found.view(np.int64)), pa.array(times)], names=["lang", "hash", "f"])
+    return texts.mapInArrow(count, "lang string, hash long, f long").groupBy("lang", "hash").agg(F.sum("f").alias("f"))
 
 
-def _locally_frequent(texts: DataFrame, support: int, totals: dict[str, int], shard_bytes: int) -> DataFrame:
-    """``place``: marks in the bitmap of all phrases that some shard finds frequent."""
+def _locally_frequent(texts: DataFrame, support: int, totals: dict[str, int], bits: Broadcast, shard_bytes: int) -> DataFrame:
+    """``hash`` of the longer phrases that some shard finds frequent."""
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, column in _shards(batches, shard_bytes):
             text = _Text(column)
             # In at least one shard a frequent phrase has its full share of the support.
-            least = -(-support * len(text.hashes) // max(totals[lang], 1))
-            def wanted(hashes: np.ndarray) -> np.ndarray:
+            least = -(-support * len(text.hashes) // max(totals.get(lang, 1), 1))
+            def wanted(length: int, hashes: np.ndarray) -> np.ndarray:
+                if length <= 2:
+                    return _marked(bits.value, hashes)
                 bucket = (hashes & np.uint64((1 << 22) - 1)).astype(np.int64)
                 return np.bincount(bucket, minlength=1 << 22)[bucket] >= least
-            for _, _, hashes in text.phrases(wanted):
-                found, times = np.unique(hashes, return_counts=True)
-                places = (found[times >= least] >> np.uint64(64 - 27)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.unique(places))], names=["place"])
-    return texts.mapInArrow(mine, "place long")
+            for length, _, hashes in text.phrases(wanted):
+                if length > 2:
+                    found, times = np.unique(hashes, return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(found[times >= least].view(np.int64))], names=["hash"])
+    return texts.mapInArrow(mine, "hash long")
 
 
-def _bitmap(places: DataFrame) -> np.ndarray:
-    """The marked places as bits; of fixed size, so it may go through the driver."""
-    place = F.col("place") + 1
-    parts = places.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
+def _bitmap(phrases: DataFrame) -> np.ndarray:
+    """Marks at the places that ``hash`` gives; of fixed size, so it may go through the driver."""
+    place = F.shiftrightunsigned("hash", 64 - 27) + 1
+    parts = phrases.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
     bits = np.zeros((_BITS // 32768, 4096), dtype=np.uint8)
     for part in parts:
@@ -150,25 +167,28 @@ def count_phrases(docs: DataFrame, support: int = 100, shard_bytes: int = _SHARD
     """
     spark = docs.sparkSession
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    totals = _word_counts(texts)
-    marked = spark.sparkContext.broadcast(_bitmap(_locally_frequent(texts, support, totals, shard_bytes)))
+    folder = new_run_dir(spark, "phrase_mining")
+    _hashed_counts(texts, 1, None, shard_bytes).write.parquet(f"{folder}/words")
+    words = spark.read.parquet(f"{folder}/words")
+    totals = {r.lang: r.n for r in words.groupBy("lang").agg(F.sum("f").alias("n")).collect()}
+    frequent = F.col("f") >= support
+    bits = _bitmap(words.where(frequent))
+    pairs = _hashed_counts(texts, 2, spark.sparkContext.broadcast(bits), shard_bytes)
+    bits = bits | _bitmap(pairs.where(frequent))
+    longer = _locally_frequent(texts, support, totals, spark.sparkContext.broadcast(bits), shard_bytes)
+    marked = spark.sparkContext.broadcast(bits | _bitmap(longer))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = marked.value
-        def wanted(hashes: np.ndarray) -> np.ndarray:
-            place = hashes >> np.uint64(64 - 27)
-            return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
         for lang, column in _shards(batches, shard_bytes):
             text = _Text(column)
-            for length, at, hashes in text.phrases(wanted):
+            for length, at, hashes in text.phrases(lambda _, hashes: _marked(marked.value, hashes)):
                 _, first, times = np.unique(hashes, return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([lang] * len(first), pa.string()), text.spell(at[first], length), pa.array(times)],
                     names=["lang", "phrase", "f"])
-    path = f"{new_run_dir(spark, 'phrase_mining')}/counts"
     (texts.mapInArrow(count, "lang string, phrase string, f long").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
-     .where(F.col("f") >= support).write.parquet(path))
-    return spark.read.parquet(path), totals
+     .where(frequent).write.parquet(f"{folder}/phrases"))
+    return spark.read.parquet(f"{folder}/phrases"), totals
 
 
 def _part(first: Column, size: Column) -> Column:

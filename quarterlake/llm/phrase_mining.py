@@ -33,7 +33,7 @@ WORD_BYTES[[0x20, 0x09]] = False
 # Phrases to be counted are marked in a bitmap of fixed size (16 MB), however many there are.
 # Marks that collide only add phrases to be counted.
 _BITS = 1 << 27
-_SHARD_BYTES = 16 << 20
+_SHARD_BYTES = 32 << 20
 
 
 def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[tuple[str, pa.LargeStringArray]]:
@@ -109,6 +109,10 @@ class _Text:
         return pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())).cast(pa.string())
 
 
+def _in_batches(**columns: pa.Array) -> Iterator[pa.RecordBatch]:
+    yield from pa.table(columns).to_batches(max_chunksize=1 << 15)
+
+
 def _marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     place = hashes >> np.uint64(64 - 27)
     return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
@@ -123,8 +127,7 @@ def _hashed_counts(texts: DataFrame, length: int, bits: Broadcast | None, shard_
             for size, _, hashes in _Text(column).phrases(wanted, length):
                 if size == length:
                     found, times = np.unique(hashes, return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()),
-                                                      pa.array(found.view(np.int64)), pa.array(times)], names=["lang", "hash", "f"])
+                    yield from _in_batches(lang=pa.repeat(lang, len(found)), hash=pa.array(found.view(np.int64)), f=pa.array(times))
     return texts.mapInArrow(count, "lang string, hash long, f long").groupBy("lang", "hash").agg(F.sum("f").alias("f"))
 
 
@@ -143,7 +146,7 @@ def _locally_frequent(texts: DataFrame, support: int, totals: dict[str, int], bi
             for length, _, hashes in text.phrases(wanted):
                 if length > 2:
                     found, times = np.unique(hashes, return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(found[times >= least].view(np.int64))], names=["hash"])
+                    yield from _in_batches(hash=pa.array(found[times >= least].view(np.int64)))
     return texts.mapInArrow(mine, "hash long")
 
 
@@ -183,9 +186,7 @@ def count_phrases(docs: DataFrame, support: int = 100, shard_bytes: int = _SHARD
             text = _Text(column)
             for length, at, hashes in text.phrases(lambda _, hashes: _marked(marked.value, hashes)):
                 _, first, times = np.unique(hashes, return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(first), pa.string()), text.spell(at[first], length), pa.array(times)],
-                    names=["lang", "phrase", "f"])
+                yield from _in_batches(lang=pa.repeat(lang, len(first)), phrase=text.spell(at[first], length), f=pa.array(times))
     (texts.mapInArrow(count, "lang string, phrase string, f long").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
      .where(frequent).write.parquet(f"{folder}/phrases"))
     return spark.read.parquet(f"{folder}/phrases"), totals

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quarterlake.llm import (jaccard_join, license_rules, line_dedup, packing, page_text, personal_data, phrase_index,
-                             phrase_mining, quality_rules, url_rules, warc_archives)
+                             phrase_mining, quality_rules, repeated_passages, url_rules, warc_archives)
 from quarterlake.llm.url_rules import HostRule
 from quarterlake.sources.tables import read_table
 
@@ -89,3 +89,9 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
     """The 2000 phrases of each language whose words belong together most."""
     return phrase_mining.collocations(read_table(spark, root, "documents"))
+
+
+def passages_removed(spark: SparkSession, root: str) -> DataFrame:
+    """What each document loses to passages of 50 bytes or more in earlier ones, and a checksum of what stays."""
+    return repeated_passages.without_repeats(read_table(spark, root, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

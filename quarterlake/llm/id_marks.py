@@ -34,3 +34,9 @@ def rows_without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     marked = _marked(docs, ids)
     suspects = marked.where("_marked").join(ids.select("doc_id"), "doc_id", "left_anti")
     return marked.where("not _marked").select(docs.columns).union(suspects.select(docs.columns))
+
+
+def split_rows(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(``possible_rows``, all other rows) of ``docs``."""
+    marked = _marked(docs, ids)
+    return marked.where("_marked").select(docs.columns), marked.where("not _marked").select(docs.columns)

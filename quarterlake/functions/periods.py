@@ -39,6 +39,11 @@ def ordinal_label(ordinal: Column) -> Column:
                     (ordinal % 4 + 1).cast("string"), F.lit("T"))
 
 
+def quarter_end(ordinal: Column) -> Column:
+    """Last day of the quarter with this ordinal."""
+    return F.last_day(F.make_date(F.floor(ordinal / 4).cast("int"), ((ordinal % 4) + 1) * 3, F.lit(1)))
+
+
 def period_label(ano: Column, trimestre: Column) -> Column:
     """Period as ano followed by trimestre, for example '20243T'."""
     return F.concat(ano.cast("string"), trimestre)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quarterlake.functions.amounts import AMOUNT_TYPE, amount_or_zero, parse_amount, round_cents
 from quarterlake.functions.keys import operator_key
-from quarterlake.functions.periods import period_from_name, period_ordinal
+from quarterlake.functions.periods import period_from_name, period_ordinal, quarter_end
 
 # Words whose presence in the upper-cased description marks a claims line.
 CLAIM_KEYWORDS = ["EVENTO", "SINISTRO"]
@@ -163,8 +163,8 @@ def late_filings(lines: DataFrame, quarters_late: int = 2, decimal_comma: bool =
              .select("*", trimestre.alias("trimestre"), ano.alias("ano"))
              .filter(F.col("trimestre").isin("1T", "2T", "3T", "4T")))
     o = period_ordinal(F.col("ano"), F.col("trimestre"))
-    late = (files.withColumn("period_end", _quarter_end(o))
-            .filter(F.to_date("received_at") > _quarter_end(o + F.lit(quarters_late))))
+    late = (files.withColumn("period_end", quarter_end(o))
+            .filter(F.to_date("received_at") > quarter_end(o + F.lit(quarters_late))))
     totals = quarterly_file_totals(lines, decimal_comma)
     return late.join(totals, "file_name", "left").select(
         "file_name", "trimestre", "ano", "period_end", "received_at",
@@ -173,11 +173,6 @@ def late_filings(lines: DataFrame, quarters_late: int = 2, decimal_comma: bool =
         F.coalesce("claims_total", F.lit(0)).cast("decimal(20,2)").alias("claims_total"))
 
 
-def _quarter_end(ordinal: Column) -> Column:
-    """Last day of the quarter with this ordinal (ano * 4 + quarter - 1)."""
-    return F.last_day(F.make_date(F.floor(ordinal / 4).cast("int"), ((ordinal % 4) + 1) * 3, F.lit(1)))
-
-
 def quarterly_file_totals(lines: DataFrame, decimal_comma: bool = False) -> DataFrame:
     """Positive keyed claims lines and their total per file."""
     return claim_amounts(lines, decimal_comma).groupBy("file_name").agg(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterlake.functions.keys import operator_key
+from quarterlake.functions.periods import period_ordinal, quarter_end
 from quarterlake.functions.text import strip
 from quarterlake.operators.facts import FACT_KEY
 
@@ -51,3 +52,23 @@ def registry_changes(snapshots: DataFrame) -> DataFrame:
             .filter((F.col("change") != "changed") | (F.size("changed_columns") > 0))
             .select("file_date", "reg_ans", "change", F.expr("coalesce(new, old)").alias("row"), "changed_columns")
             .select("file_date", "reg_ans", "change", *[f"row.{c}" for c in COMPARED], "changed_columns"))
+
+
+def facts_as_registered(current: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Every fact with the name, category and state its operator had at that quarter's end.
+
+    A fact's registry file is the newest one dated on or before the last day of its quarter.
+    An operator missing there is not looked up in another file, so a newer file never
+    changes what earlier quarters show.
+    """
+    # One date per published file reaches every task.
+    dates = snapshots.agg(F.collect_set("file_date")).scalar()
+    end = quarter_end(period_ordinal(F.col("ano"), F.col("trimestre")))
+    dated = current.withColumn("_dates", dates).withColumn("_end", end).withColumn(
+        "file_date", F.array_max(F.filter("_dates", lambda d: d <= F.col("_end"))))
+    uf = F.upper(strip(F.col("uf")))
+    rows = (snapshots.groupBy("file_date", F.regexp_replace("cnpj", "[^0-9]", "").alias("cnpj"))
+            .agg(F.min_by(F.struct("razao_social", "modalidade", F.when(uf != "", uf).alias("uf")), "line_id").alias("row")))
+    return dated.drop("razao_social").join(rows, ["file_date", "cnpj"], "left").select(
+        "id", "cnpj", "ano", "trimestre", "valor_despesas", "file_date", F.col("row").isNotNull().alias("listed"),
+        "row.razao_social", "row.modalidade", "row.uf")

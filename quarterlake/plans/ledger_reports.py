@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterlake.operators import cleaning, consolidation, registry
+from quarterlake.operators import audits, cleaning, consolidation, registry
 from quarterlake.operators.dates import period_from_date
 from quarterlake.plans import inputs
 
@@ -80,3 +80,8 @@ def reversal_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def late_filings(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.late_filings(inputs.ledger(spark, root))
+
+
+def balance_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts whose closing balance is not the next quarter's opening balance."""
+    return audits.balance_breaks(inputs.ledger(spark, root))

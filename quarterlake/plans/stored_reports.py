@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterlake.operators import analytics, facts, history, registry
+from quarterlake.operators import analytics, audits, facts, history, registry
 from quarterlake.operators.report import report_columns as _report_columns
 from quarterlake.plans.inputs import current_facts as _current
 from quarterlake.plans.inputs import operator_registry as _registry
@@ -118,3 +118,18 @@ def stored_fact_versions(spark: SparkSession, root: str) -> DataFrame:
 def registry_changes(spark: SparkSession, root: str) -> DataFrame:
     """What each dated registry file changes against the one before."""
     return history.registry_changes(read_table(spark, root, "registry_snapshots"))
+
+
+def facts_as_registered(spark: SparkSession, root: str) -> DataFrame:
+    """Stored expenses with what the registry said at the end of their quarter."""
+    return history.facts_as_registered(_current(spark, root), read_table(spark, root, "registry_snapshots"))
+
+
+def suspect_expenses(spark: SparkSession, root: str) -> DataFrame:
+    """Stored quarters far out of line with the operator's usual expense."""
+    return audits.suspect_expenses(_current(spark, root))
+
+
+def orphan_fact_repairs(spark: SparkSession, root: str) -> DataFrame:
+    """The registered operator that each stored row with an unknown tax id most likely belongs to."""
+    return audits.orphan_repairs(stored_facts(spark, root), _registry(spark, root))

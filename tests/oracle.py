@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["ledger_lines", "ledger_archives", "registry_raw", "expense_facts", "search_requests",
-          "listing_pages", "archive_log"]
+          "listing_pages", "archive_log", "registry_snapshots"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

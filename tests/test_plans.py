@@ -2,8 +2,9 @@
 
 * No Python runs in these jobs (only the archive readers use Python workers).
 * A window without partitioning only ever sees a bounded input: the k rows of a
-  top-k, or one row per partition when dense ids are offset.
-* Keep-first and top-k windows carry a group limit before their shuffle.
+  top-k, one row per partition when dense ids are offset, or one row per registry file.
+* Keep-first and top-k windows carry a group limit before their shuffle; jobs that number
+  rows without dropping any have none.
 * The column rules of the stored facts reach the Parquet scan.
 """
 
@@ -16,7 +17,9 @@ from quarterlake.plans import browse_requests, ledger_reports, stored_reports
 JOBS = {name: getattr(mod, name) for mod in (stored_reports, ledger_reports, browse_requests)
         for name in dir(mod) if not name.startswith("_") and callable(getattr(mod, name))
         and getattr(getattr(mod, name), "__module__", "") == mod.__name__}
-BOUNDED_UNPARTITIONED = {"top_operators", "statistics_document"}
+BOUNDED_UNPARTITIONED = {"top_operators", "statistics_document", "registry_changes"}
+NUMBERS_ONLY = {"operator_history_all", "operator_history_pages", "history_page_subtotals", "operator_lookup_requests",
+                "stored_fact_versions"}
 
 
 def _plan(df):
@@ -34,8 +37,7 @@ def test_plan_shape(spark, data_dir, name):
     limits = [n for n in nodes if n["class"].endswith("WindowGroupLimitExec")]
     windows_with_rank_filter = [n for n in nodes if n["class"].endswith(".WindowExec") and n["partitionSpec"]
                                 and "RowNumber" in json.dumps(n["windowExpression"])]
-    if windows_with_rank_filter and name not in {"operator_history_all", "operator_history_pages",
-                                                 "history_page_subtotals", "operator_lookup_requests"}:
+    if windows_with_rank_filter and name not in NUMBERS_ONLY:
         assert limits, name
 
 

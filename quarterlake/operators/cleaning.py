@@ -95,13 +95,13 @@ def claims_from_rows(rows: DataFrame, decimal_comma: bool = False) -> DataFrame:
             .drop("reg_ans").withColumnRenamed("_key", "reg_ans"))
 
 
-def quarterly_totals(claims: DataFrame) -> DataFrame:
-    """One total per (reg_ans, trimestre, ano), rounded half-up to cents after summing.
+def quarterly_totals(claims: DataFrame, by: tuple[str, ...] | list[str] = ("reg_ans", "trimestre", "ano")) -> DataFrame:
+    """One total per operator key and period (or ``by``), rounded half-up to cents after summing.
 
     The aggregation is partial on the map side, so a hot operator key costs one
     partial row per map partition.
     """
-    return (claims.groupBy("reg_ans", "trimestre", "ano")
+    return (claims.groupBy(*by)
             .agg(round_cents(F.sum("valor")).alias("valor_despesas"),
                  F.count(F.lit(1)).alias("num_lines")))
 

@@ -37,9 +37,9 @@ def registry_load(registry: DataFrame, at: Column | None = None) -> tuple[DataFr
     """(stored rows with ids in src_row order, quarantined rows with their broken rules)."""
     rules = registry_ops.registry_rules()
     good = registry.filter(~breaks_any(rules))
-    bad = registry.filter(breaks_any(rules)).join(registry_ops.rule_violations(registry)
-                                                  .groupBy("cnpj").agg(F.array_sort(F.collect_list("rule"))
-                                                                       .alias("rules")), "cnpj")
+    broken = registry_ops.rule_violations(registry).groupBy(F.col("cnpj").alias("_cnpj")).agg(
+        F.array_sort(F.collect_list("rule")).alias("rules"))
+    bad = registry.filter(breaks_any(rules)).join(broken, F.col("cnpj").eqNullSafe(F.col("_cnpj"))).drop("_cnpj")
     stored = dense_ids(good, [F.col("src_row")], id_col="id").select(
         "id", "cnpj", "registro_ans", "razao_social", "modalidade", "uf",
         (at if at is not None else load_time()).alias("created_at"))

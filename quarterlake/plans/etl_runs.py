@@ -1,9 +1,10 @@
-"""The two end-to-end consolidation jobs.
+"""The end-to-end consolidation jobs.
 
 * ``run_ledger_etl`` starts from the ledger-lines table (the path that scales).
-* ``run_quarterly_etl`` starts from the fetched ZIP archives.
+* ``run_quarterly_etl`` starts from the fetched ZIP archives, and ``run_folder_etl`` from a
+  folder of them and a registry file.
 
-Both write the consolidated facts (headed CSV plus a gzip copy), the operator
+All write the consolidated facts (headed CSV plus a gzip copy), the operator
 registry, the enriched facts and the per-name-and-state aggregate, quarantine the
 rejected operator-quarters, and record the cleaning counts. Every stage is
 checked before anything is written, and a run becomes visible only when all of
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from quarterlake.operators import cleaning, consolidation, registry
 from quarterlake.plans import inputs
 from quarterlake.session import ensure_checkpoint_dir, new_run_dir
-from quarterlake.sources import archives, outputs, tables
+from quarterlake.sources import archives, files, outputs, tables
 
 
 class EmptyStageError(RuntimeError):
@@ -82,7 +83,7 @@ def run_quarterly_etl(spark: SparkSession, fetched: DataFrame, raw_registry: Dat
     members = archives.archive_members(fetched).checkpoint()
     classified = archives.classify_members(members).checkpoint()
     _require(classified, "classified members")
-    rows, cells = archives.member_rows(classified, members)
+    rows, cells = archives.member_rows(members)
     rows = rows.checkpoint()
     lines = archives.claim_lines(classified, rows)
     _require(lines, "claim lines")
@@ -104,10 +105,20 @@ def run_quarterly_etl(spark: SparkSession, fetched: DataFrame, raw_registry: Dat
     folder = outputs.run_folder(out, run_id)
     _write_consolidation(spark, folder, resolved, raw_registry, counts)
     outputs.write_parquet(archives.skipped_members(classified, members, rows, cells), f"{folder}/skipped_members")
+    outputs.write_parquet(archives.unreadable_archives(fetched), f"{folder}/unreadable_archives")
     outputs.publish(spark, out, run_id)
     return folder
 
 
+def run_folder_etl(spark: SparkSession, archive_folder: str, registry_file: str, out: str, decimal_comma: bool = False) -> str:
+    """``run_quarterly_etl`` over the ZIP files below a folder and a ';'-separated registry file.
+
+    Archives that cannot be opened and members that give no claims lines are listed with the outputs.
+    """
+    registry_rows = files.read_registry_csv(spark, registry_file).checkpoint()
+    return run_quarterly_etl(spark, archives.read_archive_folder(spark, archive_folder), registry_rows, out, decimal_comma)
+
+
 def read_aggregated(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/aggregated_rows")
 

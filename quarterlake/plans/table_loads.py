@@ -7,14 +7,17 @@ only when complete.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterlake.operators import analytics, facts, loads, registry
 from quarterlake.operators.identity import identity_groups
+from quarterlake.operators.ranking import dense_ids
 from quarterlake.plans import inputs
 from quarterlake.session import ensure_checkpoint_dir, new_run_dir
-from quarterlake.sources import outputs
+from quarterlake.sources import files, outputs
 
 
 def stamp_row_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -83,7 +86,7 @@ def store_expense_facts(spark: SparkSession, initial: DataFrame, new_facts: Data
     another one was published while it ran, since it would hide that one's facts.
     """
     ensure_checkpoint_dir(spark)
-    base = outputs.latest_run(spark, table)
+    version = outputs.next_version(spark, table)
     previous = _manifest(spark, table)
     current = read_facts(spark, table) if previous is not None else initial
     run_id = outputs.new_run_id()
@@ -112,9 +115,7 @@ def store_expense_facts(spark: SparkSession, initial: DataFrame, new_facts: Data
             entries.setdefault((r.ano, r.trimestre), r.path)
     manifest = spark.createDataFrame([(a, t, p) for (a, t), p in entries.items()], MANIFEST_SCHEMA)
     manifest.coalesce(1).write.json(f"{folder}/_manifest")
-    if outputs.latest_run(spark, table) != base:
-        raise RuntimeError(f"a newer version of {table} was published during this load; run it again")
-    outputs.publish(spark, table, run_id)
+    outputs.publish(spark, table, run_id, version)
     return folder
 
 
@@ -126,6 +127,48 @@ def load_expense_facts(spark: SparkSession, root: str) -> DataFrame:
     return read_facts(spark, table)
 
 
+STAGED_REGISTRY = "cnpj string, registro_ans string, razao_social string, modalidade string, uf string"
+STAGED_FACTS = "CNPJ string, RazaoSocial string, Trimestre string, Ano int, ValorDespesas decimal(15,2)"
+
+
+def load_stage_files(spark: SparkSession, registry_file: str, facts_file: str, out: str) -> str:
+    """Fill the three stored tables from the stage files of a run; returns the version's folder.
+
+    Both files are headed, comma-separated UTF-8. Text that is no number in ``Ano`` or
+    ``ValorDespesas`` fails the load before anything is written. Registry rows that break a
+    column rule, have no tax id or repeat one, and facts that break one, repeat a key or name an unknown
+    tax id, are quarantined with the reason. The registry, the expenses, their summary, both
+    quarantines and the tables' row counts become visible together, as one version.
+    """
+    ensure_checkpoint_dir(spark)
+    version = outputs.next_version(spark, out)
+    staged = files.read_typed_csv(spark, facts_file, STAGED_FACTS).toDF("cnpj", "razao_social", "trimestre", "ano", "valor_despesas").checkpoint()
+    dim = files.read_typed_csv(spark, registry_file, STAGED_REGISTRY).withColumn("src_row", F.monotonically_increasing_id()).checkpoint()
+    first = dim.filter(F.col("cnpj").isNotNull()).groupBy("cnpj").agg(F.min("src_row").alias("src_row"))
+    stored, bad = loads.registry_load(dim.join(first, "src_row", "left_semi"))
+    why = F.when(F.col("cnpj").isNull(), F.lit("no tax id")).otherwise(F.lit("repeated tax id"))
+    repeated = dim.join(first, "src_row", "left_anti").withColumn("rules", F.array(why))
+    good, quarantined = loads.validate_new_facts(staged, stored.select("cnpj"))
+    loaded = dense_ids(good, [F.col(c) for c in facts.FACT_KEY]).withColumn("created_at", loads.load_time()).select(*facts.FACT_COLUMNS)
+    run_id = outputs.new_run_id()
+    folder = outputs.run_folder(out, run_id)
+    tables = {"operadoras_cadastro": stored, "despesas_consolidadas": loaded}
+    for name, df in tables.items():
+        outputs.write_parquet(df, f"{folder}/{name}")
+        tables[name] = spark.read.parquet(f"{folder}/{name}")
+    outputs.write_parquet(analytics.summary_table(tables["despesas_consolidadas"], tables["operadoras_cadastro"]), f"{folder}/despesas_agregadas")
+    tables["despesas_agregadas"] = spark.read.parquet(f"{folder}/despesas_agregadas")
+    outputs.write_parquet(bad.unionByName(repeated), f"{folder}/quarantined_operators")
+    outputs.write_parquet(quarantined, f"{folder}/quarantined_facts")
+    outputs.write_parquet(reduce(DataFrame.unionByName, [_row_count(df, name) for name, df in tables.items()]), f"{folder}/row_counts")
+    outputs.publish(spark, out, run_id, version)
+    return folder
+
+
+def _row_count(df: DataFrame, name: str) -> DataFrame:
+    return df.agg(F.count(F.lit(1)).alias("registros")).select(F.lit(name).alias("tabela"), "registros")
+
+
 def summary_rows(spark: SparkSession, root: str) -> DataFrame:
     return analytics.summary_table(inputs.current_facts(spark, root), inputs.operator_registry(spark, root))
 
@@ -155,10 +198,8 @@ def table_counts(spark: SparkSession, root: str) -> DataFrame:
     merged, _ = loads.merge_facts(stored, to_load, first_id)
     summary = summary_rows(spark, root)
 
-    def count(df: DataFrame, name: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("registros")).select(F.lit(name).alias("tabela"), "registros")
-    return (count(stored_registry, "operadoras_cadastro").unionByName(count(merged, "despesas_consolidadas"))
-            .unionByName(count(summary, "despesas_agregadas")))
+    return (_row_count(stored_registry, "operadoras_cadastro").unionByName(_row_count(merged, "despesas_consolidadas"))
+            .unionByName(_row_count(summary, "despesas_agregadas")))
 
 
 def cascade_delete(spark: SparkSession, stored: DataFrame, registry_dim: DataFrame, deleted: DataFrame,

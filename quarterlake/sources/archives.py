@@ -8,12 +8,11 @@ the only Python code on executors. Everything after runs as Spark expressions:
   else ISO-8859-1;
 * the separator is the first of ';', ',', '|', tab found in the header line
   outside double quotes;
-* members are grouped by layout (encoding, separator and exact header line); the
-  key, amount and description columns are resolved once per layout by header
-  name, never by position across files;
-* member text is cut into CSV records by a quote-aware regular expression (so
-  quoted separators, doubled quotes and line breaks survive), numbered with
-  ``posexplode`` and parsed with ``from_csv``.
+* the key, amount and description columns are resolved per member by header name,
+  never by position across files;
+* member text is cut into CSV records, and records into fields, by quote-aware regular
+  expressions (so quoted separators, doubled quotes and line breaks survive). Of a
+  record only the three columns needed are unquoted, however many it has.
 """
 
 from __future__ import annotations
@@ -119,18 +118,18 @@ def archive_members(archives: DataFrame) -> DataFrame:
     return archives.select("archive_id", "content").mapInPandas(_expand, MEMBER_SCHEMA)
 
 
+def _ledger_like(members: DataFrame) -> DataFrame:
+    """Members with a ledger-like suffix and the ``kind`` of reader they need."""
+    lower = F.lower("member_name")
+    kind = F.coalesce(*[F.when(lower.endswith(suffix), F.lit(k)) for suffix, k in KINDS.items()])
+    return members.withColumn("kind", kind).filter(F.col("kind").isNotNull())
+
+
 def classify_members(members: DataFrame) -> DataFrame:
     """Ledger-like members with their kind and the period in their base name."""
-    lower = F.lower("member_name")
-    kind = None
-    for suffix, k in KINDS.items():
-        kind = (F.when(lower.endswith(suffix), F.lit(k)) if kind is None
-                else kind.when(lower.endswith(suffix), F.lit(k)))
-    base = F.regexp_extract("member_name", r"([^/]*)$", 1)
-    trimestre, ano = period_from_name(base)
-    return members.withColumn("kind", kind).filter(F.col("kind").isNotNull()).select(
-        "archive_id", "member_index", "member_name", "kind",
-        trimestre.alias("trimestre"), ano.alias("ano"))
+    trimestre, ano = period_from_name(F.regexp_extract("member_name", r"([^/]*)$", 1))
+    return _ledger_like(members).select("archive_id", "member_index", "member_name", "kind",
+                                        trimestre.alias("trimestre"), ano.alias("ano"))
 
 
 def _decoded(content: Column) -> tuple[Column, Column, Column]:
@@ -166,14 +165,9 @@ def with_dialect(delimited: DataFrame) -> DataFrame:
     return d.withColumn("num_columns", _field_count(F.col("header"), F.col("separator")))
 
 
-def _with_content(classified: DataFrame, members: DataFrame, kind: str) -> DataFrame:
-    return classified.filter(F.col("kind") == kind).join(
-        members.select("archive_id", "member_index", "content"), ["archive_id", "member_index"])
-
-
-def detect_dialects(classified: DataFrame, members: DataFrame) -> DataFrame:
+def detect_dialects(members: DataFrame) -> DataFrame:
     """Encoding, byte-order mark, separator and header width of every delimited member."""
-    return with_dialect(_with_content(classified, members, "delimited")).select(
+    return with_dialect(_ledger_like(members).filter("kind = 'delimited'")).select(
         "archive_id", "member_index", "encoding", "bom", "separator", "num_columns")
 
 
@@ -194,60 +188,50 @@ def _normalized(names: Column) -> Column:
     return F.transform(names, lambda h: F.upper(F.regexp_replace(F.coalesce(h, F.lit("")), r"(?U)^\s+|\s+$", "")))
 
 
-def _parse(record: Column, sep: Column, width: int) -> Column:
-    schema = ", ".join(f"c{i} string" for i in range(width))
+def _fields(record: Column, separator: Column) -> Column:
+    """The fields of a CSV record as written, quotes included."""
     fields = None
     for s in SEPARATORS:
-        parsed = F.from_csv(record, schema, {"sep": s, "quote": '"', "escape": '"'})
-        as_array = F.array(*[parsed[f"c{i}"] for i in range(width)])
-        fields = F.when(sep == s, as_array) if fields is None else fields.when(sep == s, as_array)
+        # Every field follows a separator once one is put in front.
+        found = F.regexp_extract_all(F.concat(F.lit(s), record), F.lit(f"{re.escape(s)}({_FIELD.format(re.escape(s))})"), 1)
+        fields = F.when(separator == s, found) if fields is None else fields.when(separator == s, found)
     return fields
 
 
-def delimited_rows(classified: DataFrame, members: DataFrame) -> DataFrame:
+def _unquoted(field: Column) -> Column:
+    """A field's value: the quotes around it are gone and doubled quotes are single."""
+    quoted = r'^"((?:[^"]++|"")*+)"([^"]*+)'
+    inner = F.replace(F.regexp_extract(field, quoted, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.rlike(quoted), F.concat(inner, F.regexp_extract(field, quoted, 2))).otherwise(field)
+
+
+def delimited_rows(members: DataFrame) -> DataFrame:
     """Data rows of every delimited member that has a separator, with resolved roles.
 
     Columns: archive_id, member_index, record, reg_ans, valor_texto, descricao,
     passes (description filter), has_key, has_amount.
     """
-    d = with_dialect(_with_content(classified, members, "delimited")).filter(F.col("separator").isNotNull())
-    # Layouts: members sharing encoding, separator and exact header line. Only the
-    # widest header reaches the driver, to size the parsed record.
-    layouts = d.groupBy("encoding", "separator", "header").agg(F.max("num_columns").alias("width"))
-    width = layouts.agg(F.max("width")).first()[0]
-    if width is None:
-        return _empty_rows(classified)
-    header_fields = _parse(F.col("header"), F.col("separator"), width)
-    key, amount, desc = _roles(_normalized(header_fields))
-    layouts = layouts.select("encoding", "separator", "header", key.alias("key_i"), amount.alias("amount_i"),
-                             desc.alias("desc_i"))
-    records = (d.join(layouts, ["encoding", "separator", "header"])
-               .select("archive_id", "member_index", "separator", "key_i", "amount_i", "desc_i",
-                       F.posexplode(_records(F.col("text"), F.col("separator"))).alias("record", "rec"))
-               .filter(F.col("record") >= 1))
-    fields = _parse(F.col("rec"), F.col("separator"), width)
-    return _resolve(records.withColumn("f", fields))
+    d = with_dialect(_ledger_like(members).filter("kind = 'delimited'")).filter(F.col("separator").isNotNull())
+    names = F.transform(_fields(F.col("header"), F.col("separator")), _unquoted)
+    key, amount, desc = _roles(_normalized(names))
+    records = d.select("archive_id", "member_index", "separator", key.alias("key_i"), amount.alias("amount_i"), desc.alias("desc_i"),
+                       F.posexplode(_records(F.col("text"), F.col("separator"))).alias("record", "rec")).filter(F.col("record") >= 1)
+    return _resolve(records.select("archive_id", "member_index", "record", "key_i", "amount_i", "desc_i",
+                                   _fields(F.col("rec"), F.col("separator")).alias("f")))
 
 
 def _at(index: Column) -> Column:
-    value = F.when(index > 0, F.element_at(F.col("f"), F.greatest(index, F.lit(1))))
-    return F.when(value != "", value)
+    value = _unquoted(F.try_element_at(F.col("f"), F.greatest(index, F.lit(1))))
+    return F.when((index > 0) & (value != ""), value)
 
 
 def _resolve(rows: DataFrame) -> DataFrame:
-    descricao = _at(F.col("desc_i"))
-    passes = F.when(F.col("desc_i") > 0, is_claim(descricao, CLAIM_KEYWORDS)).otherwise(F.lit(True))
-    return rows.select(
-        "archive_id", "member_index", F.col("record").cast("bigint").alias("record"),
-        _at(F.col("key_i")).alias("reg_ans"), _at(F.col("amount_i")).alias("valor_texto"),
-        descricao.alias("descricao"), passes.alias("passes"),
-        (F.col("key_i") > 0).alias("has_key"), (F.col("amount_i") > 0).alias("has_amount"))
-
-
-def _empty_rows(like: DataFrame) -> DataFrame:
-    return like.sparkSession.createDataFrame(
-        [], "archive_id bigint, member_index int, record bigint, reg_ans string, valor_texto string, "
-            "descricao string, passes boolean, has_key boolean, has_amount boolean")
+    picked = rows.select("archive_id", "member_index", F.col("record").cast("bigint").alias("record"),
+                         _at(F.col("key_i")).alias("reg_ans"), _at(F.col("amount_i")).alias("valor_texto"),
+                         _at(F.col("desc_i")).alias("descricao"), "key_i", "amount_i", "desc_i")
+    passes = F.when(F.col("desc_i") > 0, is_claim(F.col("descricao"), CLAIM_KEYWORDS)).otherwise(F.lit(True))
+    return picked.select("archive_id", "member_index", "record", "reg_ans", "valor_texto", "descricao", passes.alias("passes"),
+                         (F.col("key_i") > 0).alias("has_key"), (F.col("amount_i") > 0).alias("has_amount"))
 
 
 def _sheet_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -265,13 +249,13 @@ def _sheet_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame(rows, columns=["archive_id", "member_index", "ok", "row_no", "col_no", "value"])
 
 
-def sheet_cells(classified: DataFrame, members: DataFrame) -> DataFrame:
+def sheet_cells(members: DataFrame) -> DataFrame:
     """Every non-empty cell of each workbook's first sheet, with an ``ok`` flag per workbook.
 
     A workbook that cannot be opened gives one row with ok = false; an empty one
     gives one row with ok = true and no cell.
     """
-    wb = _with_content(classified, members, "workbook").select("archive_id", "member_index", "content")
+    wb = _ledger_like(members).filter("kind = 'workbook'").select("archive_id", "member_index", "content")
     return wb.mapInPandas(_sheet_cells, CELL_SCHEMA)
 
 
@@ -323,10 +307,10 @@ def workbook_rows(cells: DataFrame) -> DataFrame:
         (F.col("key_i") > 0).alias("has_key"), (F.col("amount_i") > 0).alias("has_amount"))
 
 
-def member_rows(classified: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+def member_rows(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows of every readable member, workbook cells)."""
-    cells = sheet_cells(classified, members)
-    return delimited_rows(classified, members).unionByName(workbook_rows(cells)), cells
+    cells = sheet_cells(members)
+    return delimited_rows(members).unionByName(workbook_rows(cells)), cells
 
 
 def claim_lines(classified: DataFrame, rows: DataFrame) -> DataFrame:
@@ -342,7 +326,7 @@ def skipped_members(classified: DataFrame, members: DataFrame, rows: DataFrame,
     summary = rows.groupBy("archive_id", "member_index").agg(
         F.count_if(F.col("passes")).alias("n_pass"), F.max(F.col("has_key").cast("int")).alias("has_key"),
         F.max(F.col("has_amount").cast("int")).alias("has_amount"))
-    seps = with_dialect(_with_content(classified, members, "delimited")).select(
+    seps = with_dialect(_ledger_like(members).filter("kind = 'delimited'")).select(
         "archive_id", "member_index", F.col("separator").isNotNull().alias("sep_ok"))
     opened = cells.groupBy("archive_id", "member_index").agg(F.bool_and("ok").alias("wb_ok"))
     m = (classified.join(seps, ["archive_id", "member_index"], "left")

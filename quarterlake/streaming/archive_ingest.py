@@ -27,7 +27,7 @@ def start(spark: SparkSession, source: DataFrame, out: str, checkpoint: str, tri
             return
         members = archives.archive_members(batch).checkpoint()
         classified = archives.classify_members(members)
-        rows, cells = archives.member_rows(classified, members)
+        rows, cells = archives.member_rows(members)
         rows = rows.checkpoint()
         commits.write_batch_once(spark, out, batch_id, {
             "claims": archives.claim_lines(classified, rows),

@@ -1,8 +1,8 @@
 """Operator-quarter claim totals maintained as ledger lines arrive, in any order.
 
 Each micro-batch keeps its claims lines, drops those whose (file_name, line_no) an earlier
-batch has committed, and commits the new lines' keys together with the sums they add. There
-is no watermark and no state in memory: a file may arrive any time after its quarter, and a
+batch has committed, and commits the new lines' keys together with the sums they add. Keys
+are stored by ledger file, so a batch reads only those of its own files. There is no watermark and no state in memory: a file may arrive any time after its quarter, and a
 copy of a line counts once however late it comes. The totals are the sums of all batches.
 """
 
@@ -40,10 +40,12 @@ def start(spark: SparkSession, source: DataFrame, out: str, checkpoint: str, tri
     ensure_checkpoint_dir(spark)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        known = commits.read_committed(spark, out, "lines", LINES_SCHEMA)
+        files = [r.file_name for r in batch.select("file_name").distinct().collect()]
+        known = commits.read_committed(spark, out, "lines", LINES_SCHEMA, batch_id).filter(F.col("file_name").isin(files))
         new = _claims(batch, decimal_comma).join(known, LINE, "left_anti").checkpoint()
         sums = new.groupBy(*KEY).agg(F.sum("valor").cast("decimal(38,6)").alias("valor"), F.count(F.lit(1)).alias("num_lines"))
-        commits.write_batch_once(spark, out, batch_id, {"lines": new.select(*LINE), "sums": sums})
+        commits.write_batch_once(spark, out, batch_id, {"lines": new.select(*LINE), "sums": sums},
+                                 {"lines": "file_name"})
 
     writer = source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -135,7 +135,7 @@ def test_members_and_classification(fetched):
 def test_dialects(fetched):
     members = archives.archive_members(fetched)
     d = {r.member_index: (r.encoding, r.bom, r.separator, r.num_columns)
-         for r in archives.detect_dialects(archives.classify_members(members), members).collect()
+         for r in archives.detect_dialects(members).collect()
          if r.archive_id == 7}
     assert d[1] == ("UTF-8", True, ",", 4)
     assert d[2] == ("ISO-8859-1", False, ";", 5)
@@ -146,7 +146,7 @@ def test_dialects(fetched):
 def test_claim_lines_match_plain_reading(fetched):
     members = archives.archive_members(fetched)
     classified = archives.classify_members(members)
-    rows, cells = archives.member_rows(classified, members)
+    rows, cells = archives.member_rows(members)
     got = sorted((r.member_index, r.record, r.reg_ans, r.valor_texto, r.descricao)
                  for r in archives.claim_lines(classified, rows).collect() if r.archive_id == 7)
     want = brute_force_rows() + [(6, 1, "310001", "1500.25", "EVENTOS CONHECIDOS")]
@@ -158,7 +158,7 @@ def test_claim_lines_match_plain_reading(fetched):
 def test_skipped_members(fetched):
     members = archives.archive_members(fetched)
     classified = archives.classify_members(members)
-    rows, cells = archives.member_rows(classified, members)
+    rows, cells = archives.member_rows(members)
     got = {(r.member_name, r.reason) for r in
            archives.skipped_members(classified, members, rows, cells).collect() if r.archive_id == 7}
     assert got == {("sub/4T2025.csv", "no key column"), ("Leiame.txt", "unreadable"),
@@ -167,7 +167,7 @@ def test_skipped_members(fetched):
 
 def test_spreadsheet_cells(fetched):
     members = archives.archive_members(fetched)
-    cells = archives.sheet_cells(archives.classify_members(members), members)
+    cells = archives.sheet_cells(members)
     got = sorted(tuple(r)[1:] for r in archives.spreadsheet_rows(cells).collect() if r.archive_id == 7)
     assert got == [(6, 2, "DESCRICAO", "EVENTOS CONHECIDOS"), (6, 2, "REG_ANS", "310001"),
                    (6, 2, "VL_SALDO_FINAL", "1500.25"), (6, 3, "DESCRICAO", "Receitas"),

@@ -51,7 +51,7 @@ def test_stray_quotes_and_damaged_members(spark):
     zips = [(1, _archive({"1T2025.csv": good, "2T2025.csv": damaged}, damage="damaged"))]
     members = archives.archive_members(spark.createDataFrame(zips, "archive_id long, content binary"))
     classified = archives.classify_members(members)
-    rows, cells = archives.member_rows(classified, members)
+    rows, cells = archives.member_rows(members)
     assert [(r.reg_ans, r.descricao, r.valor_texto) for r in rows.orderBy("record").collect()] == [
         ("1", 'EVENTOS 12" tubo', "5"), ("2", 'EVENTOS; "x"\r\ny', "6"), ("3", "EVENTOS", "7")]
     skipped = archives.skipped_members(classified, members, rows, cells).collect()

@@ -8,7 +8,7 @@ import os
 from decimal import Decimal
 
 from quarterlake.operators import browse, cleaning
-from quarterlake.streaming import ledger_totals, request_answers
+from quarterlake.streaming import commits, ledger_totals, request_answers
 
 LINE_SCHEMA = ("file_name string, line_no bigint, received_at timestamp, data string, reg_ans string, "
                "cd_conta_contabil string, descricao string, vl_saldo_inicial string, vl_saldo_final string")
@@ -68,7 +68,7 @@ def test_request_answers_equal_batch_pages(spark, scratch):
     got = sorted(tuple(r) for r in request_answers.answered_pages(spark, out).collect())
     want = sorted(tuple(r) for r in browse.list_pages(browse.validate_requests(df), reg).collect())
     assert got == want and len(got) > 0
-    quarantined = spark.read.parquet(f"{out}/attempts/*/quarantine").select("request_id", "reason").collect()
+    quarantined = spark.read.parquet(f"{out}/parts/quarantine/*").select("request_id", "reason").collect()
     assert sorted(tuple(r) for r in quarantined) == [(3, "page"), (4, "cnpj")]
 
 
@@ -105,7 +105,17 @@ def test_archive_ingest_exactly_once_across_restarts(spark, scratch):
     both = first.unionByName(again)
     members = archives.archive_members(both)
     classified = archives.classify_members(members)
-    rows, _ = archives.member_rows(classified, members)
+    rows, _ = archives.member_rows(members)
     want = sorted(tuple(r) for r in archives.claim_lines(classified, rows).collect())
     assert got == want and {r[0] for r in got} == {1, 2}
     assert archive_ingest.skipped(spark, out).count() == 8
+
+
+def test_two_attempts_at_one_batch_give_its_rows_once(spark, scratch, monkeypatch):
+    rows = spark.range(3)
+    # Both attempts look for a marker before either has written one.
+    monkeypatch.setattr(commits, "is_committed", lambda *args: False)
+    for _ in range(2):
+        assert commits.write_batch_once(spark, scratch, 7, {"rows": rows})
+    assert sorted(r.id for r in commits.read_committed(spark, scratch, "rows", "id long").collect()) == [0, 1, 2]
+    assert commits.read_committed(spark, scratch, "rows", "id long", before=7).count() == 0

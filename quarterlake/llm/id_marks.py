@@ -7,36 +7,39 @@ is exact; a bitmap that fills up merely marks more documents than needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 _BITS = 1 << 26
 
 
-def _marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` with ``_marked``: false where ``doc_id`` is surely not among those of ``ids``."""
-    place = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(_BITS)) + 1
-    bitmap = (ids.groupBy(F.bitmap_bucket_number(place).alias("_bucket"))
-              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_bitmap")))
-    bit = F.bitmap_bit_position(place)
-    byte = F.conv(F.hex(F.substring("_bitmap", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    marked = F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False)) & F.col("doc_id").isNotNull()
-    return (docs.withColumn("_bucket", F.bitmap_bucket_number(place)).join(F.broadcast(bitmap), "_bucket", "left")
-            .withColumn("_marked", marked).drop("_bucket", "_bitmap"))
+def _marked(docs: DataFrame, ids: DataFrame, key: Column | None) -> DataFrame:
+    """``row`` (all columns of ``docs``), ``key`` and ``marked``: false where the key is surely not in ``ids``."""
+    place = lambda x: F.pmod(F.xxhash64(x.cast("long")), F.lit(_BITS)) + 1
+    bitmap = (ids.groupBy(F.bitmap_bucket_number(place(F.col("doc_id"))).alias("bucket"))
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place(F.col("doc_id")))).alias("bitmap")))
+    key = F.col("doc_id") if key is None else key
+    # As one column, the document's own columns cannot clash with the ones used here.
+    rows = docs.select(F.struct("*").alias("row"), key.cast("long").alias("key"))
+    bit = F.bitmap_bit_position(place(F.col("key")))
+    byte = F.conv(F.hex(F.substring("bitmap", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False)) & F.col("key").isNotNull()
+    return (rows.withColumn("bucket", F.bitmap_bucket_number(place(F.col("key")))).join(F.broadcast(bitmap), "bucket", "left")
+            .select("row", "key", marked.alias("marked")))
 
 
-def possible_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """All rows of ``docs`` with a ``doc_id`` in ``ids``, and perhaps some others."""
-    return _marked(docs, ids).where("_marked").select(docs.columns)
+def split_rows(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(all rows of ``docs`` with a ``doc_id`` in ``ids`` and perhaps some others, the rest)."""
+    marked = _marked(docs, ids, None)
+    return marked.where("marked").select("row.*"), marked.where("not marked").select("row.*")
 
 
-def rows_without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose ``doc_id`` is not in ``ids``; rows without an id stay."""
-    marked = _marked(docs, ids)
-    suspects = marked.where("_marked").join(ids.select("doc_id"), "doc_id", "left_anti")
-    return marked.where("not _marked").select(docs.columns).union(suspects.select(docs.columns))
+def possible_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """All rows of ``docs`` with a ``doc_id`` in ``ids``, and perhaps some others."""
+    return split_rows(docs, ids)[0]
 
 
-def split_rows(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(``possible_rows``, all other rows) of ``docs``."""
-    marked = _marked(docs, ids)
-    return marked.where("_marked").select(docs.columns), marked.where("not _marked").select(docs.columns)
+def rows_without(docs: DataFrame, ids: DataFrame, key: Column | None = None) -> DataFrame:
+    """Rows of ``docs`` whose ``doc_id`` (or ``key``) is not in the ``doc_id`` column of ``ids``; rows without one stay."""
+    marked = _marked(docs, ids, key)
+    suspects = marked.where("marked").join(ids.select(F.col("doc_id").alias("key")), "key", "left_anti")
+    return marked.where("not marked").select("row.*").union(suspects.select("row.*"))

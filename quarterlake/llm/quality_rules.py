@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from quarterlake.llm.id_marks import rows_without
 from quarterlake.session import new_run_dir
 
 _SPACE = " \t\n\x0b\x0c\r"
@@ -112,24 +113,37 @@ def thresholds(measured: DataFrame, spread: float = 8.0, least_documents: int =
     return levels.select("lang", "source", *[c for x in MEASURES for c in limits(x)])
 
 
+def _row_key() -> Column:
+    """Tells rows apart even where ids are missing or repeated."""
+    return F.xxhash64("doc_id", "lang", "source", "text")
+
+
 def judge(docs: DataFrame) -> DataFrame:
-    """``docs`` with the columns of ``measure``, ``base_failed`` and ``kept``.
+    """``doc_id``, ``lang``, ``source``, the counts of ``measure``, ``base_failed`` and ``kept`` for every row.
 
     Null languages and sources are groups like others. Repeated rows are judged alike.
+    ``row_key`` identifies the row for ``good_documents``. Other columns are ignored.
     """
     folder = new_run_dir(docs.sparkSession, "quality_measures")
-    counts = measure(docs).withColumns({"base_failed": base_failed(), **_measures()})
-    # The measures are written once: the sketches and the verdict read them, not the texts.
-    counts.write.parquet(folder)
+    texts = docs.select("doc_id", "lang", "source", "text", _row_key().alias("row_key"))
+    # The measures are written once, without the texts: the sketches and the verdict read them.
+    measure(texts).withColumns({"base_failed": base_failed(), **_measures()}).drop("text").write.parquet(folder)
     measured = docs.sparkSession.read.parquet(folder)
-    # Written, the limits have a known size: while they are small, Spark joins them without shuffling texts.
-    limits_folder = new_run_dir(docs.sparkSession, "quality_limits")
     bounds = [f"{x}_{end}" for x in MEASURES for end in ("low", "high")]
-    thresholds(measured.where("not base_failed")).select(F.struct("lang", "source").alias("_group"), *bounds).write.parquet(limits_folder)
+    # Written, the limits have a known size: while they are small, Spark joins them without a shuffle.
+    limits_folder = new_run_dir(docs.sparkSession, "quality_limits")
+    thresholds(measured.where("not base_failed")).select(F.struct("lang", "source").alias("_limits_of"), *bounds).write.parquet(limits_folder)
     limits = docs.sparkSession.read.parquet(limits_folder)
     judged = measured.withColumn("_group", F.struct("lang", "source")).join(
-        limits.withColumnRenamed("_group", "_limits_of"), F.col("_group").eqNullSafe(F.col("_limits_of")), "left")
+        limits, F.col("_group").eqNullSafe(F.col("_limits_of")), "left")
     inside = [F.col(x) <= F.col(f"{x}_high") for x in MEASURES] + [F.col(x) >= F.col(f"{x}_low") for x in PROSE]
     usual = reduce(Column.__and__, [F.coalesce(x, F.lit(True)) for x in inside])
     return (judged.withColumn("kept", ~F.col("base_failed") & usual)
             .drop("_group", "_limits_of", *MEASURES, *bounds))
+
+
+def good_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps, all columns unchanged."""
+    folder = new_run_dir(docs.sparkSession, "quality_rejects")
+    judge(docs).where("not kept").select(F.col("row_key").alias("doc_id")).distinct().write.parquet(folder)
+    return rows_without(docs, docs.sparkSession.read.parquet(folder), _row_key())

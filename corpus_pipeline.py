@@ -15,7 +15,7 @@ from quarterlake.sources.tables import read_table
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return quality_rules.judge(docs).where("kept").select(docs.columns)
+    return quality_rules.good_documents(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

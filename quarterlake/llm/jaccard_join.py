@@ -5,6 +5,8 @@
    have an equal part. The smallest document with a part is the pivot of all that have it;
    each pivot and its documents form a region, and documents near several pivots are
    replicated to all their regions, so that every linked pair meets in one.
+   Before any text is moved, members that differ too much from all others of the region are
+   left out: small parity sketches of the sets give a lower bound on how far they differ.
 3. Regions above ``REGION_BYTES`` are split by pivots of their own into Voronoi cells.
    By the triangle inequality, a partner of a document can be at most twice the allowed
    distance further from the document's pivot than from its own: documents inside that
@@ -32,6 +34,8 @@ from quarterlake.session import new_run_dir
 REGION_BYTES = 64_000_000
 _CLASS_GROWTH = 1.5
 _SEED = np.uint64(0x5851F42D4C957F2D)
+#: Regions with more members or bytes of sketches than this keep all members until texts are compared.
+_SKETCHED_MEMBERS, _SKETCHED_BYTES = 5_000, 32_000_000
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -81,12 +85,52 @@ def part_signatures(shingles: np.ndarray, percent: int, classes: list[tuple[int,
     return np.concatenate(out) if out else np.zeros(0, dtype=np.uint64)
 
 
+def parity_sketch(shingles: np.ndarray) -> bytes:
+    """A bit for each of at least as many buckets as n-grams: whether the bucket holds an odd number of them.
+
+    Two sketches differ in at most as many bits as their sets differ in n-grams.
+    """
+    buckets = max(64, 1 << (len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def _fold(sketches: np.ndarray, width: int) -> np.ndarray:
+    """The sketches as they would be with only ``width`` bytes of buckets."""
+    while sketches.shape[-1] > width:
+        half = sketches.shape[-1] // 2
+        sketches = sketches[..., :half] ^ sketches[..., half:]
+    return sketches
+
+
+def may_have_partner(sizes: np.ndarray, sketches: list[bytes], percent: int) -> np.ndarray:
+    """False for sets that are surely linked with none of the others."""
+    widths = np.array([len(s) for s in sketches])
+    rows = {w: np.flatnonzero(widths == w) for w in np.unique(widths)}
+    tables = {w: np.frombuffer(b"".join(sketches[i] for i in r), np.uint8).reshape(-1, w) for w, r in rows.items()}
+    found = np.zeros(len(sizes), dtype=bool)
+    for x in range(len(sizes)):
+        if found[x]:
+            continue
+        own = np.frombuffer(sketches[x], np.uint8)
+        for width, members in rows.items():
+            others = sizes[members]
+            near = (100 * np.minimum(others, sizes[x]) >= percent * np.maximum(others, sizes[x])) & (members != x)
+            if near.any():
+                shared = min(width, widths[x])
+                different = np.bitwise_count(_fold(tables[width][near], shared) ^ _fold(own, shared)).sum(axis=1, dtype=np.int64)
+                partners = members[near][different <= _most_different(others[near] + sizes[x], percent)]
+                found[partners] = True
+                found[x] |= len(partners) > 0
+    return found
+
+
 #: Part hashes a task gathers before it sends them on.
 _GATHERED = 1_000_000
-_DESCRIBED = ("doc_id long, n_shingles long, set_key binary, bucket int, parts binary, firsts binary, many binary, "
+_DESCRIBED = ("doc_id long, n_shingles long, set_key binary, sketch binary, bucket int, parts binary, firsts binary, many binary, "
               "others array<struct<part:long,doc_id:long>>")
 _DESCRIBED_TYPES = pa.schema([
-    ("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.binary()), ("bucket", pa.int32()), ("parts", pa.binary()),
+    ("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.binary()), ("sketch", pa.binary()), ("bucket", pa.int32()), ("parts", pa.binary()),
     ("firsts", pa.binary()), ("many", pa.binary()), ("others", pa.list_(pa.struct([("part", pa.int64()), ("doc_id", pa.int64())])))])
 
 
@@ -128,11 +172,13 @@ def _describe(width: int, percent: int, buckets: int):
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 some = batch.slice(start, 1000)
-                sizes, keys = [], []
+                sizes, keys, sketches = [], [], []
                 for doc_id, s in zip(some.column(0).to_pylist(), shingle_sets(some.column(1), width)):
-                    if len(s) >= classes[-1][0]:
-                        classes = _size_classes(percent, 2 * len(s))
+                    largest_partner = len(s) * 100 // percent
+                    if largest_partner >= classes[-1][1]:
+                        classes = _size_classes(percent, 2 * largest_partner)
                     sizes.append(len(s))
+                    sketches.append(parity_sketch(s))
                     keys.append(s.sum(dtype=np.uint64).tobytes() + mix(s + _SEED).sum(dtype=np.uint64).tobytes())
                     if doc_id is None or keys[-1] in seen:
                         continue
@@ -142,8 +188,9 @@ def _describe(width: int, percent: int, buckets: int):
                     parts.append(part_signatures(s, percent, classes))
                     docs.append(np.full(len(parts[-1]), doc_id, np.int64))
                     held += len(parts[-1])
-                nothing = [pa.nulls(len(some), t) for t in _DESCRIBED_TYPES.types[3:]]
-                yield pa.RecordBatch.from_arrays([some.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), *nothing],
+                nothing = [pa.nulls(len(some), t) for t in _DESCRIBED_TYPES.types[4:]]
+                yield pa.RecordBatch.from_arrays([some.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
+                                                  pa.array(sketches, pa.binary()), *nothing],
                                                  schema=_DESCRIBED_TYPES)
                 if held >= _GATHERED:
                     yield gathered(parts, docs)
@@ -293,6 +340,23 @@ def _split_regions(regions: DataFrame, width: int, percent: int, pivots: int, re
     return links, cells, blocks.withColumnRenamed("block", "region")
 
 
+def _possible_members(members: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
+    """``members`` (region, doc_id) without those that no other of their region can be linked with."""
+    spark = members.sparkSession
+    # Rows that repeat an id may hold several sets; each of them counts.
+    sketched = members.join(sets.select("doc_id", "n_shingles", "sketch"), "doc_id")
+    (sketched.groupBy("region").agg(F.count("*").alias("n"), F.sum(F.octet_length("sketch")).alias("bytes"))
+     .where((F.col("n") > _SKETCHED_MEMBERS) | (F.col("bytes") > _SKETCHED_BYTES)).select("region").write.parquet(f"{folder}/crowded"))
+    crowded = spark.read.parquet(f"{folder}/crowded")
+
+    def keep(table: pa.Table) -> pa.Table:
+        found = may_have_partner(table.column("n_shingles").to_numpy(), table.column("sketch").to_pylist(), percent)
+        return table.select(["region", "doc_id"]).filter(pa.array(found))
+
+    checked = sketched.join(crowded, "region", "left_anti").groupBy("region").applyInArrow(keep, "region long, doc_id long")
+    return checked.distinct().union(members.join(crowded, "region", "left_semi").select("region", "doc_id"))
+
+
 def near_duplicate_links(docs: DataFrame, width: int = 5, percent: int = 80, region_bytes: int = REGION_BYTES) -> tuple[DataFrame, DataFrame]:
     """(documents, links): ``doc_id``, ``n_shingles`` per row, and links (a, b) that join all near copies.
 
@@ -321,7 +385,9 @@ def near_duplicate_links(docs: DataFrame, width: int = 5, percent: int = 80, reg
               .join(pivots.where("doc_id = region").select("part", "region").distinct(), "part"))
     (pivots.select("region", "doc_id").union(others.select("region", "doc_id")).distinct()
      .write.parquet(f"{folder}/regions"))
-    members = spark.read.parquet(f"{folder}/regions")
+    _possible_members(spark.read.parquet(f"{folder}/regions"), described.where("doc_id is not null and n_shingles > 0"), percent,
+                      folder).write.parquet(f"{folder}/members")
+    members = spark.read.parquet(f"{folder}/members")
     regions = (members.join(possible_rows(docs, members), "doc_id")
                .select(F.col("region").cast("string").alias("region"), "doc_id", "text"))
     # Sizes are joined apart from the texts, which would be shuffled for them.

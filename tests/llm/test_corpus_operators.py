@@ -83,6 +83,44 @@ def test_line_dedup_keeps_the_first_holder(spark, docs, rows, nothing):
     assert cleaned.columns == docs.columns and cleaned.count() == len(rows)
 
 
+def test_many_repeated_lines_and_clashing_columns(spark):
+    many = "\n".join(f"A repeated line {i}" for i in range(200_000))
+    docs = spark.createDataFrame([(1, many, 1, "x"), (2, many.upper() + "\nshort", 2, "y"), (3, None, 3, "z")],
+                                 "doc_id long, text string, _lost int, lines string")
+    got = {r.doc_id: r for r in line_dedup.without_repeated_lines(docs).collect()}
+    assert [(got[i].text == t, got[i]._lost, got[i].lines) for i, t in ((1, many), (2, "short"), (3, None))] == [
+        (True, 1, "x"), (True, 2, "y"), (True, 3, "z")]
+
+
+def test_later_batches_read_merged_runs(spark, docs, rows, scratch):
+    runs = line_dedup.LineRuns(spark, scratch)
+    got = {r.doc_id: r.kept_lines for r in line_dedup.drop_repeated_lines(docs, batches=4, runs=runs).collect()}
+    assert got == plain.kept_lines(rows)
+    assert [len(level) for level in runs.levels] == [2, 1]  # the first two runs were merged, the last two not yet
+
+
+def test_sketches_leave_out_no_partner(spark):
+    rng = np.random.default_rng(3)
+    for percent in (30, 50, 80, 95):
+        sets = []
+        for size in rng.integers(1, 900, 60):
+            sets.append(np.unique(rng.integers(0, 1 << 63, size).astype(np.uint64)))
+            sets.append(np.unique(np.r_[sets[-1][rng.random(len(sets[-1])) < rng.uniform(0.3, 1)], sets[-1][:1]]))
+        sizes = np.array([len(s) for s in sets])
+        shared = np.array([[len(np.intersect1d(a, b)) for b in sets] for a in sets])
+        linked = 100 * shared >= percent * (sizes[:, None] + sizes - shared)
+        np.fill_diagonal(linked, False)
+        found = jaccard_join.may_have_partner(sizes, [jaccard_join.parity_sketch(s) for s in sets], percent)
+        assert not (linked.any(axis=1) & ~found).any()
+        assert percent < 80 or not found.all()
+
+
+def test_much_larger_partners_are_linked_at_low_similarity(spark):
+    words = [f"w{i}" for i in range(1390)]
+    docs = spark.createDataFrame([(1, " ".join(words[:705])), (2, " ".join(words))], "doc_id long, text string")
+    assert {r.component_id for r in jaccard_join.near_duplicate_groups(docs, 1, 50).collect()} == {1}
+
+
 @pytest.mark.parametrize("width,percent", [(3, 90), (5, 80), (1, 50)])
 def test_near_copies_equal_all_pairs(docs, rows, nothing, width, percent):
     got = {r.doc_id: r.component_id for r in jaccard_join.near_duplicate_groups(docs, width, percent).collect()}

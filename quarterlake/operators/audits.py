@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from quarterlake.functions.amounts import amount_or_zero, round_cents
 from quarterlake.functions.keys import operator_key
-from quarterlake.functions.periods import QUARTER_LABELS, period_from_name, period_ordinal
-from quarterlake.operators.cleaning import distinct_lines
+from quarterlake.functions.periods import QUARTER_LABELS, ordinal_label, period_from_name, period_ordinal, quarter_end
+from quarterlake.operators.cleaning import distinct_lines, is_claim
 
 
 def balance_breaks(lines: DataFrame) -> DataFrame:
@@ -39,6 +39,65 @@ def balance_breaks(lines: DataFrame) -> DataFrame:
                     (F.col("next_opening") - F.col("closing")).cast("decimal(31,2)").alias("difference")))
 
 
+def _outermost_total(accounts: Column) -> Column:
+    """Sum of (account, amount) entries but for accounts below another one; NULL without entries.
+
+    In sorted order the accounts below one follow it directly.
+    """
+    start = F.struct(F.lit("").alias("top"), F.lit(0).cast("decimal(38,6)").alias("total"))
+    step = lambda a, x: F.when((a["top"] != "") & x["account"].startswith(a["top"]), a).otherwise(
+        F.struct(x["account"].alias("top"), (a["total"] + x["amount"]).cast("decimal(38,6)").alias("total")))
+    return F.when(F.size(accounts) > 0, F.aggregate(F.sort_array(accounts), start, step, lambda a: a["total"]))
+
+
+def loss_ratios(lines: DataFrame, premium_accounts: str = "311") -> DataFrame:
+    """Each operator's claims, premiums and their ratio per quarter.
+
+    Claims lines are told by their description, premium lines by the start of their account
+    code. A subtotal already holds its sub-accounts, so accounts below another one of the
+    same kind and quarter are left out. Signs stay; text that is no number counts as 0.
+    """
+    trimestre, ano = period_from_name(F.col("file_name"))
+    claim = is_claim(F.col("descricao"))
+    kept = (lines.filter(trimestre.isin(*QUARTER_LABELS) & (claim | F.col("cd_conta_contabil").startswith(premium_accounts)))
+            .select("file_name", "line_no", operator_key(F.col("reg_ans")).alias("reg_ans"), claim.alias("claim"),
+                    F.col("cd_conta_contabil").alias("account"), "vl_saldo_final").filter(F.col("reg_ans").isNotNull()))
+    quarter = ["reg_ans", "ano", "trimestre"]
+    # Summed by account first, so a busy operator leaves one entry per account of the chart.
+    accounts = (distinct_lines(kept).groupBy("reg_ans", ano.alias("ano"), trimestre.alias("trimestre"), "claim", "account")
+                .agg(F.sum(amount_or_zero(F.col("vl_saldo_final"), True)).cast("decimal(38,6)").alias("amount")))
+    entry = F.struct("account", "amount")
+    totals = accounts.groupBy(*quarter).agg(F.collect_list(F.when(F.col("claim"), entry)).alias("claims"),
+                                            F.collect_list(F.when(~F.col("claim"), entry)).alias("premiums"))
+    rounded = totals.select(*quarter, *[round_cents(_outermost_total(F.col(c)), 30).alias(c) for c in ("claims", "premiums")])
+    return rounded.withColumn("ratio", F.when(F.col("premiums") > 0, F.col("claims").cast("double") / F.col("premiums").cast("double")))
+
+
+def non_filers(lines: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Operators of a quarter's registry file without any ledger line of that quarter.
+
+    A quarter's registry file is the newest one dated on or before its last day, so newer
+    files never change earlier quarters. ``last_filed`` is the latest earlier quarter with a line.
+    """
+    trimestre, ano = period_from_name(F.col("file_name"))
+    filed = (lines.filter(trimestre.isin(*QUARTER_LABELS))
+             .select(period_ordinal(ano, trimestre).alias("quarter"), operator_key(F.col("reg_ans")).alias("reg_ans")).distinct())
+    # One date per published file and one row per quarter: both stay small.
+    dates = snapshots.agg(F.collect_set("file_date")).scalar()
+    quarters = (filed.select("quarter").distinct().withColumn("_dates", dates)
+                .withColumn("file_date", F.array_max(F.filter("_dates", lambda d: d <= quarter_end(F.col("quarter")))))
+                .filter(F.col("file_date").isNotNull()).drop("_dates"))
+    listed = (snapshots.select("file_date", "line_id", "razao_social", operator_key(F.col("registro_operadora")).alias("reg_ans"))
+              .filter(F.col("reg_ans").isNotNull()).groupBy("file_date", "reg_ans")
+              .agg(F.min_by(F.struct("razao_social"), "line_id").alias("row")))
+    history = filed.filter(F.col("reg_ans").isNotNull()).groupBy("reg_ans").agg(F.collect_set("quarter").alias("filed"))
+    expected = listed.join(quarters, "file_date").join(history, "reg_ans", "left")
+    return (expected.filter(~F.coalesce(F.array_contains("filed", F.col("quarter")), F.lit(False)))
+            .select(F.floor(F.col("quarter") / 4).cast("int").alias("ano"),
+                    F.concat((F.col("quarter") % 4 + 1).cast("string"), F.lit("T")).alias("trimestre"), "reg_ans", "file_date",
+                    "row.razao_social", ordinal_label(F.array_max(F.filter("filed", lambda q: q < F.col("quarter")))).alias("last_filed")))
+
+
 def suspect_expenses(current: DataFrame, min_quarters: int = 4, factor: float = 3) -> DataFrame:
     """Stored quarters at least ``factor`` times above or below the operator's median.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterlake.operators import audits, cleaning, consolidation, registry
 from quarterlake.operators.dates import period_from_date
 from quarterlake.plans import inputs
+from quarterlake.sources import tables
 
 
 def ledger_claim_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -85,3 +86,13 @@ def late_filings(spark: SparkSession, root: str) -> DataFrame:
 def balance_breaks(spark: SparkSession, root: str) -> DataFrame:
     """Accounts whose closing balance is not the next quarter's opening balance."""
     return audits.balance_breaks(inputs.ledger(spark, root))
+
+
+def loss_ratios(spark: SparkSession, root: str) -> DataFrame:
+    """Quarterly claims of every operator as a share of its premiums."""
+    return audits.loss_ratios(inputs.ledger(spark, root))
+
+
+def non_filers(spark: SparkSession, root: str) -> DataFrame:
+    """Registered operators that filed nothing for a quarter."""
+    return audits.non_filers(inputs.ledger(spark, root), tables.read_table(spark, root, "registry_snapshots"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterlake.operators import analytics, facts, loads, registry
@@ -49,7 +49,7 @@ MANIFEST_SCHEMA = "ano int, trimestre string, path string"
 
 
 def _manifest(spark: SparkSession, table: str) -> DataFrame | None:
-    """(ano, trimestre, path) of every period of the newest published version, or None."""
+    """For every period of the newest published version, the folder of the load that wrote it; or None."""
     folder = outputs.latest_run(spark, table)
     if folder is None:
         return None
@@ -59,17 +59,19 @@ def _manifest(spark: SparkSession, table: str) -> DataFrame | None:
 def read_facts(spark: SparkSession, table: str, periods: list[tuple[int, str]] | None = None) -> DataFrame:
     """The stored expense table as of its newest published load, optionally only some periods.
 
-    Only the manifest (one row per period) reaches the driver; the period folders
-    are then scanned as Parquet.
+    Only the manifest (one row per period) reaches the driver. Each load's folder is
+    partitioned by ano and trimestre, so filters on them skip whole folders.
     """
     manifest = _manifest(spark, table)
-    rows = manifest.collect() if manifest is not None else []
-    if periods is not None:
-        wanted = set(periods)
-        rows = [r for r in rows if (r.ano, r.trimestre) in wanted]
-    if not rows:
+    by_load: dict[str, list[Column]] = {}
+    for r in manifest.collect() if manifest is not None else []:
+        if periods is None or (r.ano, r.trimestre) in periods:
+            by_load.setdefault(r.path, []).append(F.col("ano").eqNullSafe(F.lit(r.ano)) & F.col("trimestre").eqNullSafe(F.lit(r.trimestre)))
+    if not by_load:
         return spark.createDataFrame([], FACT_SCHEMA)
-    return spark.read.schema(FACT_SCHEMA).parquet(*sorted({r.path for r in rows})).select(*facts.FACT_COLUMNS)
+    loads_ = [spark.read.schema(FACT_SCHEMA).parquet(path).filter(reduce(Column.__or__, live)).select(*facts.FACT_COLUMNS)
+              for path, live in sorted(by_load.items())]
+    return reduce(DataFrame.unionByName, loads_)
 
 
 def store_expense_facts(spark: SparkSession, initial: DataFrame, new_facts: DataFrame,
@@ -79,9 +81,9 @@ def store_expense_facts(spark: SparkSession, initial: DataFrame, new_facts: Data
     The current table is the newest published version, or ``initial`` when the
     table has none yet. Validation (column rules, repeated keys, registry
     references) runs before anything is written; quarantined facts are written
-    with their reason. Only the periods the load touches are written, one folder
-    per period; the version's manifest points every other period at the folder of
-    the version that last wrote it. A failed load publishes nothing, so readers
+    with their reason. Only the periods the load touches are written, partitioned by
+    ano and trimestre; the version's manifest points every other period at the folder of
+    the version that last wrote it. An empty trimestre is stored as NULL. A failed load publishes nothing, so readers
     keep the previous version and a rerun starts from it. A load also fails when
     another one was published while it ran, since it would hide that one's facts.
     """
@@ -99,17 +101,11 @@ def store_expense_facts(spark: SparkSession, initial: DataFrame, new_facts: Data
         touched = merged
     else:
         touched = merged.join(new_rows.select("ano", "trimestre").distinct(), ["ano", "trimestre"], "left_semi")
-    # Periods are few (years times quarters); numbering them on the driver keeps
-    # folder names independent of the values' spelling.
-    periods = sorted({(r.ano, r.trimestre) for r in touched.select("ano", "trimestre").distinct().collect()},
-                     key=lambda p: (p[0] is None, p[0] or 0, p[1] is None, p[1] or ""))
-    numbered = spark.createDataFrame([(a, t, i) for i, (a, t) in enumerate(periods)],
-                                     "ano int, trimestre string, _period int")
-    keys = [touched["ano"].eqNullSafe(numbered["ano"]), touched["trimestre"].eqNullSafe(numbered["trimestre"])]
-    written = touched.join(F.broadcast(numbered), keys).select(*[touched[c] for c in facts.FACT_COLUMNS], "_period")
     outputs.write_parquet(quarantined, f"{folder}/quarantine")
-    outputs.write_parquet(written, f"{folder}/data", ["_period"])
-    entries = {(a, t): f"{folder}/data/_period={i}" for i, (a, t) in enumerate(periods)}
+    outputs.write_parquet(touched.select(*facts.FACT_COLUMNS).hint("rebalance", "ano", "trimestre"), f"{folder}/data", ["ano", "trimestre"])
+    # Periods are few: years times quarters.
+    written = spark.read.schema(FACT_SCHEMA).parquet(f"{folder}/data").select("ano", "trimestre").distinct().collect()
+    entries = {(r.ano, r.trimestre): f"{folder}/data" for r in written}
     if previous is not None:
         for r in previous.collect():
             entries.setdefault((r.ano, r.trimestre), r.path)

@@ -62,3 +62,26 @@ def test_facts_as_registered_look_back_only(spark):
     newest = snapshots.where("file_date < date'2024-10-01'")
     assert {k: v for k, v in read(newest).items() if k < 4} == {k: v for k, v in want.items() if k < 4}
     assert all(v == (None, False, None, None) for v in read(snapshots.limit(0)).values())
+
+
+LEDGER = "file_name string, line_no long, reg_ans string, cd_conta_contabil string, descricao string, vl_saldo_final string"
+
+
+def test_loss_ratios_count_subtotals_once(spark):
+    rows = [("1T2025.csv", 1, "07", "41", "Eventos", "100"), ("1T2025.csv", 2, "7", "411", "EVENTO x", "60"), ("1T2025.csv", 3, "7", "4119", "evento", "1"),
+            ("1T2025.csv", 4, "7", "42", "sinistro", "-0,005"), ("1T2025.csv", 4, "7", "42", "sinistro", "-0,005"), ("1T2025.csv", 5, "7", "", "evento", "5"),
+            ("1T2025_b.csv", 1, "7", "3111", None, "1.000,00"), ("1T2025.csv", 6, "7", "31112", "x", "9"), ("1T2025.csv", 7, "7", "3112", "x", "n/d"),
+            ("2T2025.csv", 1, "7", "3111", "x", "-4"), ("2T2025.csv", 2, "7", "1", "evento", "4"), ("3T2025.csv", 1, "7", "1", "evento", "4"),
+            ("5T2025.csv", 1, "7", "1", "evento", "4"), ("3T2025.csv", 2, "nan", "1", "evento", "4"), ("3T2025.csv", 3, "8", "5", "x", "4")]
+    got = {(r.reg_ans, r.trimestre): (r.claims, r.premiums, r.ratio) for r in audits.loss_ratios(spark.createDataFrame(rows, LEDGER)).collect()}
+    assert got == {("7", "1T"): (Decimal("105.00"), Decimal("1000.00"), 0.105), ("7", "2T"): (Decimal(4), Decimal(-4), None), ("7", "3T"): (Decimal(4), None, None)}
+
+
+def test_non_filers_by_hand(spark):
+    lines = spark.createDataFrame([("4T2023.csv", "2"), ("1T2024.csv", " 01"), ("2T2024.csv", "2.0"), ("3T2024.csv", None), ("x.csv", "1")], "file_name string, reg_ans string")
+    day = dt.date
+    snapshots = spark.createDataFrame([(1, day(2024, 3, 31), "1", "One"), (3, day(2024, 3, 31), "02", "later"), (2, day(2024, 3, 31), "2", None),
+                                       (4, day(2024, 9, 1), "3", "Three"), (5, day(2024, 9, 1), "nan", "x")],
+                                      "line_id long, file_date date, registro_operadora string, razao_social string")
+    got = {(r.ano, r.trimestre, r.reg_ans, r.razao_social, r.last_filed) for r in audits.non_filers(lines, snapshots).collect()}
+    assert got == {(2024, "1T", "2", None, "20234T"), (2024, "2T", "1", "One", "20241T"), (2024, "3T", "3", "Three", None)}

@@ -68,7 +68,7 @@ def test_loads_write_only_touched_periods(spark, scratch):
                                   "reg_ans string, cnpj string, razao_social string, trimestre string, "
                                   "ano int, valor_despesas decimal(15,2)")
     second = table_loads.store_expense_facts(spark, _stored(spark), later, _cnpjs(spark), scratch)
-    written = [p.name for p in Path(f"{second}/data").iterdir() if p.name.startswith("_period=")]
+    written = [p.name for p in Path(f"{second}/data").iterdir() if p.name.startswith("ano=")]
     assert len(written) == 1
     got = sorted((r.id, r.cnpj, r.trimestre, r.ano, r.valor_despesas) for r in table_loads.read_facts(spark, scratch).collect())
     assert got == [(4, "2222222000100", "1T", 2024, Decimal("5.00")), (5, "33333333000133", "5T", 2019, Decimal("-1.00")),

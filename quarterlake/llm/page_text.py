@@ -24,7 +24,7 @@ BROADCAST_HOSTS = 100_000
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|select|textarea|title)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>", re.S | re.I)
+    r"|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^>])*+)>", re.S | re.I)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 #: Elements that hold no article text; inline ones, which do not end a block; and ones without content.
@@ -49,15 +49,23 @@ def _is_aside(name: str, attributes: str) -> bool:
 
 
 def read_blocks(page: str) -> tuple[list[str], bool]:
+    """See ``_read_blocks``. If all text lies in asides, articles in wrappers that only look like one count."""
+    found = _read_blocks(page, False)
+    return found if found[0] else _read_blocks(page, True)
+
+
+def _read_blocks(page: str, open_wrappers: bool) -> tuple[list[str], bool]:
     """Blocks of text outside of asides, white space as single spaces; whether they are from an article.
 
     If the page has ``article`` or ``main`` elements with text, only their blocks count. An
-    element that is never closed ends with the one around it.
+    element that is never closed ends with the one around it. With ``open_wrappers`` an article
+    is read even where the class, id or role of an element around it marks an aside.
     """
     blocks: list[tuple[str, bool]] = []
     text: list[str] = []
     open_elements: list[tuple[str, bool, bool]] = []  # name, inside an aside, inside an article
     aside, article, at = False, False, 0
+    named = 0  # how many open elements are asides by their name
 
     def end_block() -> None:
         words = " ".join(html.unescape("".join(text)).split())
@@ -77,11 +85,15 @@ def read_blocks(page: str) -> tuple[list[str], bool]:
             for depth in range(len(open_elements) - 1, -1, -1):
                 if open_elements[depth][0] == name:
                     aside, article = open_elements[depth][1:]
+                    named -= sum(e[0] in ASIDE for e in open_elements[depth:])
                     del open_elements[depth:]
                     break
         elif name not in EMPTY and name not in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and not tag[4].endswith("/") \
                 or name not in EMPTY and _is_aside(name, tag[4]):
             open_elements.append((name, aside, article))
+            named += name in ASIDE
+            if open_wrappers and name in ("article", "main") and not named:
+                aside = False
             aside = aside or _is_aside(name, tag[4])
             article = article or name in ("article", "main")
     if not aside:

@@ -287,6 +287,13 @@ def test_page_text_without_boilerplate(spark):
     assert got == {1: "Head & shoulders A bold word next", 2: "", **{i: f"story {i} has words{i} of its own" for i in range(10, 16)}}
 
 
+def test_apostrophes_and_wrappers_lose_no_text():
+    assert page_text.read_blocks("<article><p title=it's>one</p><p title='a > b'>it's two</p></article>") == (["one", "it's two"], True)
+    assert page_text.read_blocks("<div id='page-header-wrapper'><div class=menu>m</div><article>text</article></div>") == (["text"], True)
+    assert page_text.read_blocks("<nav><article>n</article></nav>") == ([], False)
+    assert page_text.read_blocks("<div class=related><article>teaser</article></div><p>body</p>") == (["body"], False)
+
+
 def test_articles_keep_what_near_copies_share():
     shared = ["A paragraph that all copies of the article hold", "And one more of the same kind"]
     pages = [[*shared, f"Changed on day {i}"] for i in range(6)] + [[f"Other story number {i} of this host"] for i in range(3)]

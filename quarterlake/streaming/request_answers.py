@@ -3,8 +3,8 @@
 The request log is read as a stream; the registry is a fixed table. Each
 micro-batch is validated (invalid requests are quarantined with their reason)
 and its valid list requests are answered with the batch job's paging, then
-committed once. Positions of the unfiltered and per-state listings are computed
-once when the stream starts; each batch only ranks its own search matches. No watermark is used, so requests logged late are answered.
+committed once. The registry is numbered in list order once, when the stream starts.
+No watermark is used, so requests logged late are answered.
 """
 
 from __future__ import annotations
@@ -25,15 +25,14 @@ PAGES_SCHEMA = ("request_id bigint, posicao int, cnpj string, razao_social strin
 def start(spark: SparkSession, source: DataFrame, registry: DataFrame, out: str, checkpoint: str,
           trigger: dict | None = None):
     ensure_checkpoint_dir(spark)
-    dim = registry.checkpoint()
-    base = browse.registry_ranks(dim).checkpoint()
+    numbered = browse.numbered_registry(registry).checkpoint()
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if commits.is_committed(spark, out, batch_id):
             return
         validated = browse.validate_requests(batch).checkpoint()
         commits.write_batch_once(spark, out, batch_id, {
-            "pages": browse.list_pages(validated, dim, base),
+            "pages": browse.list_pages(validated, numbered, numbered),
             "quarantine": validated.filter(~F.col("valid")).select(
                 "request_id", "route", "page", "page_limit", "reason")})
     writer = source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)

@@ -47,3 +47,25 @@ def test_fact_rules_reach_the_scan(spark, data_dir):
     pushed = " ".join(json.dumps(n) for n in scans)
     for f in ["GreaterThan", "LessThanOrEqual", "GreaterThanOrEqual", "In"]:
         assert f in pushed
+
+
+def _tree(nodes):
+    node = nodes.pop(0)
+    return node, [_tree(nodes) for _ in range(node["num-children"])]
+
+
+def _exploded(tree):
+    """Whether rows of an explode reach the top of this plan without being aggregated."""
+    node, children = tree
+    kind = node["class"].split(".")[-1]
+    return kind == "GenerateExec" or "Aggregate" not in kind and any(map(_exploded, children))
+
+
+@pytest.mark.parametrize("name", ["operator_list_pages", "operator_list_page_meta", "registry_search_matches"])
+def test_exploded_rows_are_never_broadcast(spark, data_dir, name):
+    todo = [_tree(_plan(JOBS[name](spark, f"{data_dir}/sf0.01")))]
+    while todo:
+        node, children = todo.pop()
+        if node["class"].endswith(".BroadcastHashJoinExec"):
+            assert not _exploded(children["Right" in json.dumps(node["buildSide"])])
+        todo += children

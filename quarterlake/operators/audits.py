@@ -13,6 +13,7 @@ from quarterlake.functions.amounts import amount_or_zero, round_cents
 from quarterlake.functions.keys import operator_key
 from quarterlake.functions.periods import QUARTER_LABELS, ordinal_label, period_from_name, period_ordinal, quarter_end
 from quarterlake.operators.cleaning import distinct_lines, is_claim
+from quarterlake.session import ensure_checkpoint_dir
 
 
 def balance_breaks(lines: DataFrame) -> DataFrame:
@@ -80,18 +81,22 @@ def non_filers(lines: DataFrame, snapshots: DataFrame) -> DataFrame:
     files never change earlier quarters. ``last_filed`` is the latest earlier quarter with a line.
     """
     trimestre, ano = period_from_name(F.col("file_name"))
-    filed = (lines.filter(trimestre.isin(*QUARTER_LABELS))
-             .select(period_ordinal(ano, trimestre).alias("quarter"), operator_key(F.col("reg_ans")).alias("reg_ans")).distinct())
+    ensure_checkpoint_dir(lines.sparkSession)
+    # Names and keys are parsed once each, not for every line. Storing both small results keeps
+    # Spark from moving the conditions on them down to the lines.
+    files = (lines.select("file_name").distinct().checkpoint().filter(trimestre.isin(*QUARTER_LABELS))
+             .select("file_name", period_ordinal(ano, trimestre).alias("quarter")))
+    filed = (lines.select("file_name", "reg_ans").join(F.broadcast(files), "file_name").select("quarter", "reg_ans").distinct()
+             .select("quarter", operator_key(F.col("reg_ans")).alias("reg_ans")).distinct().checkpoint())
     # One date per published file and one row per quarter: both stay small.
-    dates = snapshots.agg(F.collect_set("file_date")).scalar()
-    quarters = (filed.select("quarter").distinct().withColumn("_dates", dates)
-                .withColumn("file_date", F.array_max(F.filter("_dates", lambda d: d <= quarter_end(F.col("quarter")))))
-                .filter(F.col("file_date").isNotNull()).drop("_dates"))
+    dates = snapshots.select(F.col("file_date").alias("published")).distinct()
+    quarters = (filed.select("quarter").distinct().join(F.broadcast(dates), F.col("published") <= quarter_end(F.col("quarter")))
+                .groupBy("quarter").agg(F.max("published").alias("file_date")))
     listed = (snapshots.select("file_date", "line_id", "razao_social", operator_key(F.col("registro_operadora")).alias("reg_ans"))
               .filter(F.col("reg_ans").isNotNull()).groupBy("file_date", "reg_ans")
               .agg(F.min_by(F.struct("razao_social"), "line_id").alias("row")))
     history = filed.filter(F.col("reg_ans").isNotNull()).groupBy("reg_ans").agg(F.collect_set("quarter").alias("filed"))
-    expected = listed.join(quarters, "file_date").join(history, "reg_ans", "left")
+    expected = listed.join(F.broadcast(quarters), "file_date").join(history, "reg_ans", "left")
     return (expected.filter(~F.coalesce(F.array_contains("filed", F.col("quarter")), F.lit(False)))
             .select(F.floor(F.col("quarter") / 4).cast("int").alias("ano"),
                     F.concat((F.col("quarter") % 4 + 1).cast("string"), F.lit("T")).alias("trimestre"), "reg_ans", "file_date",

@@ -69,3 +69,8 @@ def test_exploded_rows_are_never_broadcast(spark, data_dir, name):
         if node["class"].endswith(".BroadcastHashJoinExec"):
             assert not _exploded(children["Right" in json.dumps(node["buildSide"])])
         todo += children
+
+
+def test_non_filers_reads_the_ledger_once(spark, data_dir):
+    scans = [n for n in _plan(ledger_reports.non_filers(spark, f"{data_dir}/sf0.001")) if n["class"].endswith("FileSourceScanExec")]
+    assert scans and not [n for n in scans if "ledger_lines" in json.dumps(n)]

@@ -57,7 +57,7 @@ def current_totals(spark: SparkSession, out: str) -> DataFrame:
     return sums.groupBy(*KEY).agg(round_cents(F.sum("valor")).alias("valor_despesas"), F.sum("num_lines").alias("num_lines"))
 
 
-def ledger_stream(spark: SparkSession, root: str, files_per_trigger: int = 1) -> DataFrame:
+def ledger_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None) -> DataFrame:
     return tables.stream_table(spark, root, tables.LEDGER_LINES, files_per_trigger)
 
 

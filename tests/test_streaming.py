@@ -119,3 +119,11 @@ def test_two_attempts_at_one_batch_give_its_rows_once(spark, scratch, monkeypatc
         assert commits.write_batch_once(spark, scratch, 7, {"rows": rows})
     assert sorted(r.id for r in commits.read_committed(spark, scratch, "rows", "id long").collect()) == [0, 1, 2]
     assert commits.read_committed(spark, scratch, "rows", "id long", before=7).count() == 0
+
+
+def test_many_small_ledger_files_make_one_batch(spark, scratch):
+    lines = _lines(spark, "1T2024.csv", dt.datetime(2024, 4, 20), [(n, "310001", "EVENTOS", "1.00") for n in range(40)])
+    lines.repartition(5, "line_no").write.parquet(f"{scratch}/ledger_lines.parquet")
+    ledger_totals.start(spark, ledger_totals.ledger_stream(spark, scratch), f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    assert len(commits.committed(spark, f"{scratch}/out")) == 1
+    assert [r.num_lines for r in ledger_totals.current_totals(spark, f"{scratch}/out").collect()] == [40]

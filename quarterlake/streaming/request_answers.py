@@ -39,7 +39,7 @@ def start(spark: SparkSession, source: DataFrame, registry: DataFrame, out: str,
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def request_stream(spark: SparkSession, root: str, files_per_trigger: int = 1) -> DataFrame:
+def request_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None) -> DataFrame:
     return tables.stream_table(spark, root, tables.SEARCH_REQUESTS, files_per_trigger)
 
 

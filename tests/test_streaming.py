@@ -127,3 +127,15 @@ def test_many_small_ledger_files_make_one_batch(spark, scratch):
     ledger_totals.start(spark, ledger_totals.ledger_stream(spark, scratch), f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
     assert len(commits.committed(spark, f"{scratch}/out")) == 1
     assert [r.num_lines for r in ledger_totals.current_totals(spark, f"{scratch}/out").collect()] == [40]
+
+
+def test_many_small_request_files_make_one_batch(spark, scratch):
+    reg = spark.createDataFrame([("1" * 14, "r1", "NOME", "m", "SP")],
+                                "cnpj string, registro_ans string, razao_social string, modalidade string, uf string")
+    reqs = spark.range(12).selectExpr(
+        "id AS request_id", "timestamp'2025-01-01' AS received_at", "timestamp'2025-01-01' AS logged_at", "'operadoras' AS route",
+        "'nom' AS search", "string(null) AS uf", "string(null) AS cnpj", "1 AS page", "10 AS page_limit")
+    reqs.repartition(3, "request_id").write.parquet(f"{scratch}/search_requests.parquet")
+    request_answers.start(spark, request_answers.request_stream(spark, scratch), reg, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    assert len(commits.committed(spark, f"{scratch}/out")) == 1
+    assert request_answers.answered_pages(spark, f"{scratch}/out").count() == 12

@@ -34,6 +34,8 @@ WORD_BYTES[[0x20, 0x09]] = False
 # Marks that collide only add phrases to be counted.
 _BITS = 1 << 27
 _SHARD_BYTES = 32 << 20
+_PART_BYTES = 4 << 20
+_SLICE = 1 << 16
 
 
 def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[tuple[str, pa.LargeStringArray]]:
@@ -41,20 +43,39 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[tup
     held, size = [], 0
     def by_language() -> Iterator[tuple[str, pa.LargeStringArray]]:
         table = pa.Table.from_batches(held)
-        for lang in pc.unique(table["lang"]).to_pylist():
-            texts = table.filter(pc.equal(table["lang"], lang))["text"].cast(pa.large_string())
-            yield lang, pa.concat_arrays(texts.chunks)
+        held.clear()
+        columns = {lang: pa.concat_arrays(table["text"].filter(pc.equal(table["lang"], lang)).cast(pa.large_string()).chunks)
+                   for lang in pc.unique(table["lang"]).to_pylist()}
+        del table
+        pa.default_memory_pool().release_unused()
+        while columns:
+            yield columns.popitem()
     for batch in batches:
         held.append(batch)
         size += batch.nbytes
+        del batch  # while a shard is mined, only its languages' texts are held
         if size >= shard_bytes:
             yield from by_language()
-            held, size = [], 0
-            pa.default_memory_pool().release_unused()
+            size = 0
     if size:
         yield from by_language()
 
 
+def _parts(texts: pa.LargeStringArray) -> Iterator[pa.LargeStringArray]:
+    """Runs of whole texts of about ``_PART_BYTES``."""
+    offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    row = 0
+    while row < len(texts):
+        last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + _PART_BYTES, "right")) - 1)
+        yield texts.slice(row, last - row)
+        row = last
+
+
+def _slices(size: int) -> Iterator[slice]:
+    """Parts of long arrays, so that what is computed in between stays small."""
+    return (slice(low, low + _SLICE) for low in range(0, size, _SLICE))
+
+
 class _Text:
     """The words of a shard's texts, and the phrases that begin at each."""
 
@@ -62,19 +83,27 @@ class _Text:
         offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
         data = texts.buffers()[2]
         data = np.frombuffer(data, dtype=np.uint8) if data else np.zeros(0, dtype=np.uint8)
-        hashes, starts, sizes, pieces, last = [], [], [], [], 0
-        for block in hash_words(texts, WORD_BYTES):
+        # Words are a byte apart or in different texts. Room that stays unused takes no memory.
+        most, n = int(offsets[-1] - offsets[0] + len(texts) + 1) // 2, 0
+        self.hashes, self.sizes = np.empty(most, dtype=np.uint64), np.empty(most, dtype=np.int32)
+        self.starts = np.empty(most, dtype=np.int32 if len(data) < 1 << 31 else np.int64)
+        #: How many words follow each word in its piece, at most LONGEST.
+        self.following = np.empty(most, dtype=np.uint8)
+        for block in hash_words(texts, WORD_BYTES, block_bytes=1 << 18):
             rows = offsets[block.first_row:block.first_row + len(block.bounds)]
             cut = PHRASE_END[data[rows[0]:rows[-1]]]
             begins = rows[:-1] - rows[0]
             cut[begins[begins < len(cut)]] = True
-            piece = np.cumsum(cut, dtype=np.int32) + np.int32(last)
-            last = piece[-1] if len(piece) else last
-            hashes.append(block.hashes)
-            starts.append(block.starts)
-            sizes.append((block.ends - block.starts).astype(np.int32))
-            pieces.append(piece[block.starts - rows[0]])
-        self.hashes, self.starts, self.sizes, self.piece = (np.concatenate(x) for x in (hashes, starts, sizes, pieces))
+            piece = np.cumsum(cut, dtype=np.int32)[block.starts - rows[0]]
+            last = np.flatnonzero(np.append(piece[1:] != piece[:-1], True)[:len(piece)])
+            after = np.repeat(last, np.diff(last, prepend=-1)) - np.arange(len(piece))
+            new = slice(n, n + len(piece))
+            self.hashes[new] = block.hashes
+            self.starts[new] = block.starts
+            self.sizes[new] = block.ends - block.starts
+            self.following[new] = np.minimum(after, LONGEST)
+            n = new.stop
+        self.hashes, self.starts, self.sizes, self.following = self.hashes[:n], self.starts[:n], self.sizes[:n], self.following[:n]
         self.data = texts.buffers()[2]
 
     def phrases(self, wanted: Callable[[int, np.ndarray], np.ndarray], longest: int = LONGEST
@@ -84,16 +113,18 @@ class _Text:
         ``wanted`` must pass every frequent phrase. A phrase is looked at only if the two
         phrases that lack its last and its first word have passed.
         """
-        at, hashes = np.arange(len(self.hashes)), self.hashes
+        at, hashes = np.arange(len(self.hashes), dtype=np.int32), self.hashes
         for length in range(1, longest + 1):
             passed = wanted(length, hashes)
             at, hashes = at[passed], hashes[passed]
             yield length, at, hashes
+            if length == longest:
+                break
             # Both the phrase that starts here and the one that starts a word later have passed.
-            more = np.flatnonzero(at[1:] == at[:-1] + 1) if len(at) else at
-            more = more[at[more] + length < len(self.piece)]
-            more = more[self.piece[at[more]] == self.piece[at[more] + length]]
-            at, hashes = at[more], mix(hashes[more] + self.hashes[at[more] + length] * np.uint64(2 * length + 1))
+            more = (at[1:] == at[:-1] + 1) & (self.following[at[:-1]] >= length)
+            at, hashes = at[:-1][more], hashes[:-1][more]
+            for part in _slices(len(at)):
+                hashes[part] = mix(hashes[part] + self.hashes[at[part] + length] * np.uint64(2 * length + 1))
 
     def spell(self, first: np.ndarray, length: int) -> pa.StringArray:
         """The phrases with these first words, A-Z in lower case, words joined by one space."""
@@ -114,8 +145,18 @@ def _in_batches(**columns: pa.Array) -> Iterator[pa.RecordBatch]:
 
 
 def _marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    place = hashes >> np.uint64(64 - 27)
-    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+    marked = np.empty(len(hashes), dtype=bool)
+    for part in _slices(len(hashes)):
+        place = hashes[part] >> np.uint64(64 - 27)
+        marked[part] = (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1
+    return marked
+
+
+def _distinct(texts: pa.LargeStringArray, length: int, wanted: Callable[[int, np.ndarray], np.ndarray]
+              ) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and counts of phrases of ``length`` words; only hashes are held for all texts at once."""
+    hashes = [found for part in _parts(texts) for size, _, found in _Text(part).phrases(wanted, length) if size == length]
+    return np.unique(np.concatenate(hashes), return_counts=True)
 
 
 def _hashed_counts(texts: DataFrame, length: int, bits: Broadcast | None, shard_bytes: int) -> DataFrame:
@@ -124,10 +165,8 @@ def _hashed_counts(texts: DataFrame, length: int, bits: Broadcast | None, shard_
         def wanted(size: int, hashes: np.ndarray) -> np.ndarray:
             return _marked(bits.value, hashes) if size < length else np.ones(len(hashes), dtype=bool)
         for lang, column in _shards(batches, shard_bytes):
-            for size, _, hashes in _Text(column).phrases(wanted, length):
-                if size == length:
-                    found, times = np.unique(hashes, return_counts=True)
-                    yield from _in_batches(lang=pa.repeat(lang, len(found)), hash=pa.array(found.view(np.int64)), f=pa.array(times))
+            found, times = _distinct(column, length, wanted)
+            yield from _in_batches(lang=pa.repeat(lang, len(found)), hash=pa.array(found.view(np.int64)), f=pa.array(times))
     return texts.mapInArrow(count, "lang string, hash long, f long").groupBy("lang", "hash").agg(F.sum("f").alias("f"))
 
 
@@ -185,8 +224,13 @@ def count_phrases(docs: DataFrame, support: int = 100, shard_bytes: int = _SHARD
         for lang, column in _shards(batches, shard_bytes):
             text = _Text(column)
             for length, at, hashes in text.phrases(lambda _, hashes: _marked(marked.value, hashes)):
-                _, first, times = np.unique(hashes, return_index=True, return_counts=True)
-                yield from _in_batches(lang=pa.repeat(lang, len(first)), phrase=text.spell(at[first], length), f=pa.array(times))
+                found, times = np.unique(hashes, return_counts=True)
+                first = np.empty(len(found), dtype=at.dtype)
+                for part in _slices(len(at)):
+                    first[np.searchsorted(found, hashes[part])] = at[part]
+                for part in _slices(len(first)):
+                    yield from _in_batches(lang=pa.repeat(lang, len(first[part])), phrase=text.spell(first[part], length),
+                                           f=pa.array(times[part]))
     (texts.mapInArrow(count, "lang string, phrase string, f long").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
      .where(frequent).write.parquet(f"{folder}/phrases"))
     return spark.read.parquet(f"{folder}/phrases"), totals

@@ -2,8 +2,11 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,6 +81,16 @@ def test_collocations_equal_a_full_count(spark, shard_bytes):
     assert phrase_mining.collocations(docs.limit(0)).count() == 0
 
 
+def test_counting_phrases_takes_few_bytes_per_word():
+    texts = pa.array(["one two three four five six seven eight nine ten " * 100] * 5000, pa.large_string())
+    tracemalloc.start()
+    _, times = phrase_mining._distinct(texts, 2, lambda _, hashes: np.ones(len(hashes), dtype=bool))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert times.sum() == 5000 * 999
+    assert peak < 45 * 5_000_000
+
+
 @pytest.mark.parametrize("width", [1, 2, 6])
 def test_prefix_nodes_equal_a_plain_trie(spark, width):
     r = random.Random(5)

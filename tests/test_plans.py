@@ -71,6 +71,17 @@ def test_exploded_rows_are_never_broadcast(spark, data_dir, name):
         todo += children
 
 
+@pytest.mark.parametrize("name", ["registry_search_matches"])
+def test_rows_that_grow_with_the_registry_are_never_broadcast(spark, data_dir, name):
+    todo = [_tree(_plan(JOBS[name](spark, f"{data_dir}/sf0.01")))]
+    while todo:
+        node, children = todo.pop()
+        if node["class"].endswith(".BroadcastHashJoinExec"):
+            # One row per partition, which dense numbering adds up.
+            assert '"_pid"' in json.dumps(node["leftKeys"])
+        todo += children
+
+
 def test_non_filers_reads_the_ledger_once(spark, data_dir):
     scans = [n for n in _plan(ledger_reports.non_filers(spark, f"{data_dir}/sf0.001")) if n["class"].endswith("FileSourceScanExec")]
     assert scans and not [n for n in scans if "ledger_lines" in json.dumps(n)]

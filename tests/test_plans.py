@@ -71,7 +71,7 @@ def test_exploded_rows_are_never_broadcast(spark, data_dir, name):
         todo += children
 
 
-@pytest.mark.parametrize("name", ["registry_search_matches"])
+@pytest.mark.parametrize("name", ["registry_search_matches", "operator_list_pages", "operator_list_page_meta"])
 def test_rows_that_grow_with_the_registry_are_never_broadcast(spark, data_dir, name):
     todo = [_tree(_plan(JOBS[name](spark, f"{data_dir}/sf0.01")))]
     while todo:

@@ -11,8 +11,10 @@ from __future__ import annotations
 import os
 import re
 import struct
+import threading
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import pyarrow as pa
@@ -149,12 +151,32 @@ class TokenBytes(dict):
         return self.encode(words[0]) + b"".join(map(self.__getitem__, words[1:]))
 
 
+#: Seconds without a packing task after which a Python worker frees the words it remembers.
+IDLE_SECONDS = 5.0
+
+
 @lru_cache(maxsize=1)
 def _token_bytes(tokenizer_file: str) -> TokenBytes:
     """One per Python worker, so that later tasks know the words of earlier ones."""
     return TokenBytes(tokenizer_file)
 
 
+_forgetting = threading.Timer(0, _token_bytes.cache_clear)
+
+
+@contextmanager
+def _remembered(tokenizer_file: str) -> Iterator[TokenBytes]:
+    """The worker's token ids for one task. Workers go on to serve other jobs, which need the memory."""
+    global _forgetting
+    _forgetting.cancel()
+    try:
+        yield _token_bytes(tokenizer_file)
+    finally:
+        _forgetting = threading.Timer(IDLE_SECONDS, _token_bytes.cache_clear)
+        _forgetting.daemon = True
+        _forgetting.start()
+
+
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
           "offset long, ids binary")
 
@@ -194,19 +216,19 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, end_id: int = 1, slack
                                                    "sequence_id", "offset", "ids"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _token_bytes(path)
         sequence = TaskContext.get().partitionId() << 32
         ids, tokens, held = [], [], 0
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids.append(doc_id)
-                tokens.append(known.of(text.as_py() or "") + end)
-                held += len(tokens[-1]) // 4
-                if held >= BLOCK_TOKENS:
-                    out = rows(ids, tokens, sequence)
-                    sequence = out.column(5)[-1].as_py() + 1
-                    yield out
-                    ids, tokens, held = [], [], 0
+        with _remembered(path) as known:
+            for batch in batches:
+                for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                    ids.append(doc_id)
+                    tokens.append(known.of(text.as_py() or "") + end)
+                    held += len(tokens[-1]) // 4
+                    if held >= BLOCK_TOKENS:
+                        out = rows(ids, tokens, sequence)
+                        sequence = out.column(5)[-1].as_py() + 1
+                        yield out
+                        ids, tokens, held = [], [], 0
         if ids:
             yield rows(ids, tokens, sequence)
 

@@ -2,6 +2,7 @@
 import os
 import random
 import sys
+import time
 from pathlib import Path
 
 import numpy as np
@@ -64,6 +65,18 @@ def test_packing_covers_every_token_once(docs, rows, nothing):
     assert packing.pack_documents(nothing).count() == 0
 
 
+def test_idle_workers_forget_words(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    monkeypatch.setattr(packing, "IDLE_SECONDS", 0.5)
+    with packing._remembered(path) as known:
+        known.of("some words")
+    with packing._remembered(path) as again:
+        time.sleep(1)
+        assert again is known and packing._token_bytes.cache_info().currsize == 1
+    time.sleep(1.5)
+    assert packing._token_bytes.cache_info().currsize == 0
+
+
 def test_room_tree_finds_the_tightest_sequence():
     r, tree, rooms = random.Random(1), packing.RoomTree(100), []
     for _ in range(500):

@@ -159,36 +159,97 @@ def _distinct(texts: pa.LargeStringArray, length: int, wanted: Callable[[int, np
     return np.unique(np.concatenate(hashes), return_counts=True)
 
 
-def _hashed_counts(texts: DataFrame, length: int, bits: Broadcast | None, shard_bytes: int) -> DataFrame:
-    """``lang``, ``hash`` and ``f`` of all phrases of 1 or 2 words; of pairs, only those of marked words."""
+def _by_bucket(lang: str, hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, dict[str, pa.Array]]:
+    """(order, edges, columns): the order that sorts the hashes, where each bucket begins in it, and the buckets' names."""
+    order = np.argsort(hashes)
+    bucket = ((hashes[order] >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+    starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]][:len(bucket)])
+    return order, np.r_[starts, len(bucket)], {"lang": pa.repeat(lang, len(starts)), "bucket": pa.array(bucket[starts].astype(np.int32))}
+
+
+def _pack(numbers: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """A binary value for each run of numbers: all lowest bytes, then all second ones and so on, which compresses well."""
+    return pa.array([numbers[low:high].view(np.uint8).reshape(-1, 8).T.tobytes() for low, high in zip(edges, edges[1:])], pa.binary())
+
+
+def _unpack(column: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(8, -1).T).view(np.uint64).ravel() for x in column.to_pylist()])
+
+
+def _hashed_counts(texts: DataFrame, length: int, support: int, bits: Broadcast | None, shard_bytes: int) -> DataFrame:
+    """``lang``, ``hash`` and ``f`` of the frequent phrases of 1 or 2 words; of pairs, only those of marked words.
+
+    Rows without a ``hash`` add up to the number of all phrases counted. A shard's counts
+    travel packed, a row for each bucket of hashes.
+    """
+    buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def wanted(size: int, hashes: np.ndarray) -> np.ndarray:
             return _marked(bits.value, hashes) if size < length else np.ones(len(hashes), dtype=bool)
         for lang, column in _shards(batches, shard_bytes):
             found, times = _distinct(column, length, wanted)
-            yield from _in_batches(lang=pa.repeat(lang, len(found)), hash=pa.array(found.view(np.int64)), f=pa.array(times))
-    return texts.mapInArrow(count, "lang string, hash long, f long").groupBy("lang", "hash").agg(F.sum("f").alias("f"))
+            order, edges, names = _by_bucket(lang, found, buckets)
+            yield from _in_batches(**names, hashes=_pack(found[order], edges), times=_pack(times[order], edges))
+
+    def add(group: pa.Table) -> pa.Table:
+        hashes, times = _unpack(group["hashes"]), _unpack(group["times"]).view(np.int64)
+        order = np.argsort(hashes)
+        hashes, times = hashes[order], times[order]
+        first = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
+        sums = np.add.reduceat(times, first)
+        often = sums >= support
+        return pa.table({"lang": pa.repeat(group["lang"][0], int(often.sum()) + 1), "hash": pa.array([*hashes[first[often]].view(np.int64).tolist(), None], pa.int64()),
+                         "f": pa.array(np.r_[sums[often], times.sum()])})
+    return (texts.mapInArrow(count, "lang string, bucket int, hashes binary, times binary")
+            .groupBy("lang", "bucket").applyInArrow(add, "lang string, hash long, f long"))
 
 
 def _locally_frequent(texts: DataFrame, support: int, totals: dict[str, int], bits: Broadcast, shard_bytes: int) -> DataFrame:
     """``hash`` of the longer phrases that some shard finds frequent."""
+    def wanted(length: int, hashes: np.ndarray) -> np.ndarray:
+        return _marked(bits.value, hashes) if length <= 2 else np.ones(len(hashes), dtype=bool)
+
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, column in _shards(batches, shard_bytes):
-            text = _Text(column)
+            words, held = 0, {length: [] for length in range(3, LONGEST + 1)}
+            for part in _parts(column):
+                text = _Text(part)
+                words += len(text.hashes)
+                for length, _, hashes in text.phrases(wanted):
+                    if length > 2:
+                        held[length].append(hashes)
             # In at least one shard a frequent phrase has its full share of the support.
-            least = -(-support * len(text.hashes) // max(totals.get(lang, 1), 1))
-            def wanted(length: int, hashes: np.ndarray) -> np.ndarray:
-                if length <= 2:
-                    return _marked(bits.value, hashes)
-                bucket = (hashes & np.uint64((1 << 22) - 1)).astype(np.int64)
-                return np.bincount(bucket, minlength=1 << 22)[bucket] >= least
-            for length, _, hashes in text.phrases(wanted):
-                if length > 2:
-                    found, times = np.unique(hashes, return_counts=True)
-                    yield from _in_batches(hash=pa.array(found[times >= least].view(np.int64)))
+            least = -(-support * words // max(totals.get(lang, 1), 1))
+            while held:
+                found, times = np.unique(np.concatenate(held.popitem()[1]), return_counts=True)
+                yield from _in_batches(hash=pa.array(found[times >= least].view(np.int64)))
     return texts.mapInArrow(mine, "hash long")
 
 
+def _spelled(texts: pa.LargeStringArray, wanted: Callable[[int, np.ndarray], np.ndarray]
+             ) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray]]:
+    """(hashes, phrases, counts) of the phrases of each length; only a part of the texts is taken apart at a time."""
+    known = [np.zeros(0, dtype=np.uint64)] * LONGEST
+    phrases, found, times = ([[] for _ in known] for _ in range(3))
+    for part in _parts(texts):
+        text = _Text(part)
+        for k, (length, at, hashes) in enumerate(text.phrases(wanted)):
+            hashes, first, count = np.unique(hashes, return_index=True, return_counts=True)
+            new = ~np.isin(hashes, known[k], assume_unique=True)
+            phrases[k].append(text.spell(at[first[new]], length))
+            known[k] = np.concatenate([known[k], hashes[new]])
+            found[k].append(hashes)
+            times[k].append(count)
+    for k, own in enumerate(known):
+        if len(own):
+            order = np.argsort(own)
+            place = order[np.searchsorted(own, np.concatenate(found[k]), sorter=order)]
+            sums = np.zeros(len(own), dtype=np.int64)
+            np.add.at(sums, place, np.concatenate(times[k]))
+            yield own, pa.concat_arrays(phrases[k]), sums
+
+
 def _bitmap(phrases: DataFrame) -> np.ndarray:
     """Marks at the places that ``hash`` gives; of fixed size, so it may go through the driver."""
     place = F.shiftrightunsigned("hash", 64 - 27) + 1
@@ -210,29 +271,30 @@ def count_phrases(docs: DataFrame, support: int = 100, shard_bytes: int = _SHARD
     spark = docs.sparkSession
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     folder = new_run_dir(spark, "phrase_mining")
-    _hashed_counts(texts, 1, None, shard_bytes).write.parquet(f"{folder}/words")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    _hashed_counts(texts, 1, support, None, shard_bytes).write.parquet(f"{folder}/words")
     words = spark.read.parquet(f"{folder}/words")
-    totals = {r.lang: r.n for r in words.groupBy("lang").agg(F.sum("f").alias("n")).collect()}
-    frequent = F.col("f") >= support
-    bits = _bitmap(words.where(frequent))
-    pairs = _hashed_counts(texts, 2, spark.sparkContext.broadcast(bits), shard_bytes)
-    bits = bits | _bitmap(pairs.where(frequent))
+    totals = {r.lang: r.n for r in words.where("hash is null").groupBy("lang").agg(F.sum("f").alias("n")).collect()}
+    bits = _bitmap(words.where("hash is not null"))
+    pairs = _hashed_counts(texts, 2, support, spark.sparkContext.broadcast(bits), shard_bytes)
+    bits = bits | _bitmap(pairs.where("hash is not null"))
     longer = _locally_frequent(texts, support, totals, spark.sparkContext.broadcast(bits), shard_bytes)
     marked = spark.sparkContext.broadcast(bits | _bitmap(longer))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, column in _shards(batches, shard_bytes):
-            text = _Text(column)
-            for length, at, hashes in text.phrases(lambda _, hashes: _marked(marked.value, hashes)):
-                found, times = np.unique(hashes, return_counts=True)
-                first = np.empty(len(found), dtype=at.dtype)
-                for part in _slices(len(at)):
-                    first[np.searchsorted(found, hashes[part])] = at[part]
-                for part in _slices(len(first)):
-                    yield from _in_batches(lang=pa.repeat(lang, len(first[part])), phrase=text.spell(first[part], length),
-                                           f=pa.array(times[part]))
-    (texts.mapInArrow(count, "lang string, phrase string, f long").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
-     .where(frequent).write.parquet(f"{folder}/phrases"))
+            for hashes, phrases, times in _spelled(column, lambda _, hashes: _marked(marked.value, hashes)):
+                order, edges, names = _by_bucket(lang, hashes, buckets)
+                yield from _in_batches(**names, phrases=pa.ListArray.from_arrays(edges.astype(np.int32), phrases.take(pa.array(order))),
+                                       times=_pack(times[order], edges))
+
+    def add(group: pa.Table) -> pa.Table:
+        counts = pa.table({"phrase": pc.list_flatten(group["phrases"]), "f": _unpack(group["times"]).view(np.int64)})
+        sums = counts.group_by("phrase", use_threads=False).aggregate([("f", "sum")])
+        sums = sums.filter(pc.greater_equal(sums["f_sum"], support))
+        return pa.table({"lang": pa.repeat(group["lang"][0], len(sums)), "phrase": sums["phrase"], "f": sums["f_sum"]})
+    (texts.mapInArrow(count, "lang string, bucket int, phrases array<string>, times binary").groupBy("lang", "bucket")
+     .applyInArrow(add, "lang string, phrase string, f long").write.parquet(f"{folder}/phrases"))
     return spark.read.parquet(f"{folder}/phrases"), totals
 
 

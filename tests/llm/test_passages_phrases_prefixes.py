@@ -91,6 +91,25 @@ def test_counting_phrases_takes_few_bytes_per_word():
     assert peak < 45 * 5_000_000
 
 
+def test_counts_of_words_and_their_total(spark):
+    docs = spark.createDataFrame([(None, f"w{i} v{i % 50} made up") for i in range(2000)], "lang string, text string").coalesce(1)
+    counts = phrase_mining._hashed_counts(docs.select(F.lit("und").alias("lang"), "text"), 1, 40, None, 1 << 20)
+    rows = counts.collect()
+    assert sorted(r.f for r in rows if r.hash is not None) == [40] * 50 + [2000, 2000]
+    assert sum(r.f for r in rows if r.hash is None) == 8000
+
+
+def test_spelling_phrases_takes_apart_a_few_texts_at_a_time():
+    texts = pa.array(["a few words that come again and again " * 100] * 6000, pa.large_string())
+    tracemalloc.start()
+    got = {p: f for _, phrases, counts in phrase_mining._spelled(texts, lambda _, h: np.ones(len(h), dtype=bool))
+           for p, f in zip(phrases.to_pylist(), counts.tolist())}
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert got["a"] == 600_000 and got["again and again"] == 600_000 and got["again a"] == 594_000
+    assert peak < 5 * len(texts[0].as_py()) * len(texts)
+
+
 @pytest.mark.parametrize("width", [1, 2, 6])
 def test_prefix_nodes_equal_a_plain_trie(spark, width):
     r = random.Random(5)

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from quarterlake.session import new_run_dir
+
 _BITS = 1 << 26
 
 
@@ -41,5 +43,10 @@ def possible_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def rows_without(docs: DataFrame, ids: DataFrame, key: Column | None = None) -> DataFrame:
     """Rows of ``docs`` whose ``doc_id`` (or ``key``) is not in the ``doc_id`` column of ``ids``; rows without one stay."""
     marked = _marked(docs, ids, key)
-    suspects = marked.where("marked").join(ids.select(F.col("doc_id").alias("key")), "key", "left_anti")
+    # Of the marked rows only those marked by mistake stay. They are few, so hardly any text is shuffled to find them.
+    mistaken = marked.where("marked").select(F.col("key").alias("doc_id")).distinct().join(ids.select("doc_id"), "doc_id", "left_anti")
+    folder = new_run_dir(docs.sparkSession, "id_marks")
+    mistaken.write.parquet(folder)
+    mistaken = docs.sparkSession.read.parquet(folder)
+    suspects = _marked(docs, mistaken, key).where("marked").join(mistaken.select(F.col("doc_id").alias("key")), "key", "left_semi")
     return marked.where("not marked").select("row.*").union(suspects.select("row.*"))

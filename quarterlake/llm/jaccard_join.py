@@ -127,6 +127,8 @@ def may_have_partner(sizes: np.ndarray, sketches: list[bytes], percent: int) ->
 
 #: Part hashes a task gathers before it sends them on.
 _GATHERED = 1_000_000
+#: Part hashes are kept to 48 bits, which take less room. Parts that collide only bring more documents together.
+_PART_BITS = np.uint64((1 << 64) - (1 << 16))
 _DESCRIBED = ("doc_id long, n_shingles long, set_key binary, sketch binary, bucket int, parts binary, firsts binary, many binary, "
               "others array<struct<part:long,doc_id:long>>")
 _DESCRIBED_TYPES = pa.schema([
@@ -135,7 +137,7 @@ _DESCRIBED_TYPES = pa.schema([
 
 
 def _pack_ids(ids: np.ndarray) -> bytes:
-    """Ids byte by byte, all highest bytes together, which compresses well."""
+    """Ids or sorted hashes byte by byte, all highest bytes together, which compresses well."""
     return ids.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
@@ -152,7 +154,7 @@ def _describe(width: int, percent: int, buckets: int):
     sets are linked by their key, and one of them in a task stands for all.
     """
     def gathered(parts: list[np.ndarray], docs: list[np.ndarray]) -> pa.RecordBatch:
-        parts, docs = np.concatenate(parts), np.concatenate(docs)
+        parts, docs = np.concatenate(parts) & _PART_BITS, np.concatenate(docs)
         order = np.lexsort((docs, parts))
         parts, docs = parts[order], docs[order]
         first = np.r_[True, parts[1:] != parts[:-1]][:len(parts)]
@@ -161,7 +163,7 @@ def _describe(width: int, percent: int, buckets: int):
         parts, docs = parts[first], docs[first]
         bucket = ((parts >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
         edges = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
-        rows = [{"bucket": k, "parts": parts[low:high].tobytes(), "firsts": _pack_ids(docs[low:high]), "many": many[low:high].tobytes()}
+        rows = [{"bucket": k, "parts": _pack_ids(parts[low:high]), "firsts": _pack_ids(docs[low:high]), "many": many[low:high].tobytes()}
                 for k, (low, high) in enumerate(zip(edges, edges[1:])) if high > low]
         out = pa.RecordBatch.from_pylist(rows + [{}], _DESCRIBED_TYPES)
         lists = pa.ListArray.from_arrays(np.r_[np.zeros(len(rows) + 1), len(others)].astype(np.int32), others)
@@ -203,7 +205,7 @@ def _describe(width: int, percent: int, buckets: int):
 def _find_pivots(group: pa.Table) -> pa.Table:
     """``part``, ``region`` and ``doc_id`` for the parts of one bucket that several documents share."""
     columns = [group.column(c).to_pylist() for c in ("parts", "firsts", "many")]
-    parts = np.concatenate([np.frombuffer(x, np.uint64) for x in columns[0]])
+    parts = np.concatenate([_unpack_ids(x).view(np.uint64) for x in columns[0]])
     docs = np.concatenate([_unpack_ids(x) for x in columns[1]])
     many = np.concatenate([np.frombuffer(x, bool) for x in columns[2]])
     order = np.lexsort((docs, parts))

@@ -116,18 +116,16 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4,
     spark = docs.sparkSession
     folder = new_run_dir(spark, "line_dedup")
     runs = runs or LineRuns(spark, folder)
-    lines = F.split(F.coalesce("text", F.lit("")), "\n")
+    lines_of = lambda text: F.split(F.coalesce(text, F.lit("")), "\n")
     last = (1 << 63) - 1
     results = []
     for number, inside in enumerate(id_ranges(docs, batches)):
         batch = docs.where(inside)
         # Spark finds distinct strings by hashing, but compares binary values pair by pair.
         held = (batch.select(F.coalesce("doc_id", F.lit(last)).alias("doc"),
-                             F.explode(F.array_distinct(F.transform(lines, lambda x: _line_hash(x, min_chars)))).alias("line"))
+                             F.explode(F.array_distinct(F.transform(lines_of("text"), lambda x: _line_hash(x, min_chars)))).alias("line"))
                 .where("line is not null").withColumn("line", F.unhex("line")))
-        keys = f"{folder}/batch-{number}"
-        held.groupBy("line").agg(F.min("doc").alias("first"), F.max("doc").alias("final")).write.parquet(keys)
-        found = spark.read.parquet(keys).join(runs.known(), "line", "left")
+        found = held.groupBy("line").agg(F.min("doc").alias("first"), F.max("doc").alias("final")).join(runs.known(), "line", "left")
         decided = f"{folder}/owners-{number}"
         (found.select("line", F.coalesce("owner", "first").alias("owner"), F.col("owner").isNull().alias("new"),
                       (F.col("owner").isNotNull() | (F.col("first") < F.col("final"))).alias("repeated"))
@@ -140,9 +138,11 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4,
          .groupBy("doc").agg(F.collect_set("line").alias("lost")).write.parquet(lost_lines))
         lost = spark.read.parquet(lost_lines)
         # As one column, the document's own columns cannot clash with the ones used here.
-        rows = batch.select(F.coalesce("doc_id", F.lit(last)).alias("doc_id"), F.struct("*").alias("document"), lines.alias("lines"))
+        rows = batch.select(F.coalesce("doc_id", F.lit(last)).alias("doc_id"), F.struct("*").alias("document"))
         losing, whole = split_rows(rows, lost.select(F.col("doc").alias("doc_id")))
-        losing = losing.join(lost, F.col("doc_id") == F.col("doc"), "left")
+        # Texts are cut into lines after the join, so that each is shuffled once.
+        losing = losing.join(lost, F.col("doc_id") == F.col("doc"), "left").withColumn("lines", lines_of("document.text"))
+        whole = whole.withColumn("lines", lines_of("document.text"))
         results.append(whole.select("document", "lines", F.col("lines").alias("kept_lines")))
         results.append(losing.select("document", "lines", _keep_lines(min_chars)("lines", F.coalesce("lost", F.array())).alias("kept_lines")))
     own = [F.col("document")[c].alias(c) for c in docs.columns if c not in ("lines", "kept_lines")]
@@ -154,8 +154,8 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
 
     A null text stays null. See ``drop_repeated_lines``.
     """
-    given = docs.select("doc_id", "text", F.struct("*").alias("document"))
+    given = docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("document"))
     text = F.when(F.col("text").isNotNull(), F.array_join("kept_lines", "\n"))
     kept = drop_repeated_lines(given).withColumn("text", text)
     new = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
-    return kept.select(*[new.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
+    return kept.select(*[(new[c] if c in new else F.col("document")[c]).alias(c) for c in docs.columns])

@@ -88,6 +88,18 @@ def test_room_tree_finds_the_tightest_sequence():
             tree.change(rooms.pop(r.randrange(20)), -1)
 
 
+def test_line_dedup_shuffles_each_text_once(spark, docs):
+    plan = line_dedup.without_repeated_lines(docs)._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    joins = []
+    for line in plan:
+        joins = [d for d in joins if d < depth(line)]
+        if line.lstrip(" :+-").startswith("Join"):
+            joins.append(depth(line))
+        # Below a join, a text is neither cut into lines nor held a second time.
+        assert not joins or "split(" not in line and line.count("text, text#") <= 1, line
+
+
 def test_line_dedup_keeps_the_first_holder(spark, docs, rows, nothing):
     got = {r.doc_id: r.kept_lines for r in line_dedup.drop_repeated_lines(docs, batches=7).collect()}
     assert got == plain.kept_lines(rows)
